@@ -43,31 +43,29 @@ def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return restore_byte_order_marks(numbered)
 
 
-_BOM = b"\xef\xbb\xbf"
-
-
-def _files_with_bom(batches):
-    """Per file name, whether the file starts with a UTF-8 byte-order mark."""
-    import pandas as pd
-    from pyarrow import fs
-
-    for pdf in batches:
-        flags = []
-        for name in pdf["file_name"]:
-            filesystem, path = fs.FileSystem.from_uri(name)
-            with filesystem.open_input_stream(path) as stream:
-                flags.append(stream.read(3) == _BOM)
-        yield pd.DataFrame({"file_name": pdf["file_name"], "has_bom": flags})
-
-
 def restore_byte_order_marks(lines: DataFrame) -> DataFrame:
     """Put back the byte-order mark the line reader drops from a file's start.
 
     Only the first three bytes of each file are read, once per distinct
     file, so the cost grows with the number of files, not their size.
     """
+    bom = b"\xef\xbb\xbf"
+
+    def files_with_bom(batches):
+        # Defined here so that it travels to the executors by value.
+        import pandas as pd
+        from pyarrow import fs
+
+        for pdf in batches:
+            flags = []
+            for name in pdf["file_name"]:
+                filesystem, path = fs.FileSystem.from_uri(name)
+                with filesystem.open_input_stream(path) as stream:
+                    flags.append(stream.read(3) == bom)
+            yield pd.DataFrame({"file_name": pdf["file_name"], "has_bom": flags})
+
     files = lines.select("file_name").distinct()
-    marked = (files.mapInPandas(_files_with_bom, "file_name string, has_bom boolean")
+    marked = (files.mapInPandas(files_with_bom, "file_name string, has_bom boolean")
               .filter("has_bom"))
     joined = lines.join(maybe_broadcast(marked, ("file_name",)), "file_name", "left")
     first = (F.col("line_no") == 1) & F.coalesce(F.col("has_bom"), F.lit(False))
