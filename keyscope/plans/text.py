@@ -12,7 +12,7 @@ from keyscope.sources.text import WriteReport, write_log_text
 
 # DuckDB check: lines and bytes of the cleaned text.
 WRITE_LOG_TEXT_SQL = render_sql("""
-SELECT count(*)::BIGINT AS n_lines, coalesce(sum(octet_length(line::BLOB) + 1), 0)::BIGINT AS n_bytes
+SELECT count(*)::BIGINT AS n_lines, coalesce(sum(octet_length(encode(line)) + 1), 0)::BIGINT AS n_bytes
 FROM (SELECT regexp_replace(line, $TRAILING_WS_PATTERN$, '') AS line
       FROM log_lines WHERE NOT regexp_matches(line, $BLANK_PATTERN$))
 """)

@@ -23,11 +23,24 @@ from pyspark.sql import functions as F
 from keyscope.operators.batch import keyed
 from keyscope.operators.keys import unkeyed_lines
 from keyscope.operators.prefixjoin import prefix_join
+from keyscope.plans import batch as batch_plans
+from keyscope.plans import keyspace as keyspace_plans
+from keyscope.plans import lines as line_plans
 from keyscope.session import fresh_path
 from keyscope.sources.tables import search_prefixes
 
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
+# DuckDB checks: once the stream has been read to its end, each job's table
+# equals the batch answer over the whole input.
+STREAM_INDEX_LINES_SQL = line_plans.KEYED_LINES_SQL
+STREAM_UNKEYED_LINES_SQL = line_plans.UNKEYED_LINES_SQL
+STREAM_SEARCH_LINES_SQL = batch_plans.SEARCH_LINES_MANY_SQL
+STREAM_KEY_COUNTS_SQL = keyspace_plans.KEY_COUNTS_SQL
+STREAM_PREFIX_COUNTS_SQL = (
+    "SELECT prefix_no, prefix, n_matches FROM ("
+    + batch_plans.SEARCH_MANY_SQL + ")")
+
 
 def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                      files_per_batch: int = 1) -> DataFrame:
