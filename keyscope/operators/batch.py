@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyscope.functions import columns as C
 from keyscope.operators.keys import extract_keys, keyed_only, with_computed_once
 from keyscope.operators.numbering import rank_within_groups
-from keyscope.operators.prefixjoin import prefix_join
+from keyscope.operators.prefixjoin import prefix_join, prefix_lengths
 from keyscope.operators.search import check_limit
 from keyscope.session import maybe_broadcast
 
@@ -73,20 +73,36 @@ def match_counts(keyed_rows: DataFrame, prefixes: DataFrame) -> DataFrame:
                     F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")))
 
 
+def first_per_key(keyed_rows: DataFrame, limit: int,
+                  line_col: str = "line") -> DataFrame:
+    """The ``limit`` smallest-id rows of every key: ``key, line_id, line``.
+
+    The first ``limit`` matches of any prefix are among the first ``limit``
+    rows of the keys it matches, so only these rows need to meet the
+    workload. The filter on ``row_number`` is planned as a group limit that
+    runs inside each task before the shuffle, so a key holding a third of
+    all lines moves at most ``limit`` rows per task.
+    """
+    by_id = Window.partitionBy("key").orderBy("line_id")
+    return (keyed_rows.withColumn("_r", F.row_number().over(by_id))
+            .filter(F.col("_r") <= limit).drop("_r"))
+
+
 def first_matches_many(lines: DataFrame, prefixes: DataFrame, limit: int = 10,
                        line_col: str = "line") -> DataFrame:
     """Per prefix, the ``limit`` first matches by id with totals.
 
     Columns: ``prefix_no, rank, line_id, line, n_matches, n_hidden``. A prefix
-    showing nothing gets one row with rank 0 and null line. The top-k filter
-    on ``row_number`` is applied inside each task before the shuffle, so even
-    the prefix '' moves at most ``limit`` rows per task.
+    showing nothing gets one row with rank 0 and null line. Totals come from
+    per-key counts; the shown rows from each key's first ``limit`` rows, so
+    the prefix join never sees more than ``limit`` rows per key.
     """
     check_limit(limit)
     rows = keyed(lines, line_col)
     totals = match_counts(rows, prefixes)
     by_id = Window.partitionBy("prefix_no").orderBy("line_id")
-    shown = (prefix_join(rows, "key", prefixes)
+    heads = first_per_key(rows, limit, line_col) if limit > 0 else rows.limit(0)
+    shown = (prefix_join(heads, "key", prefixes)
              .withColumn("rank", F.row_number().over(by_id))
              .filter(F.col("rank") <= limit)
              .select("prefix_no", F.col("rank").cast("int").alias("rank"),
@@ -160,6 +176,57 @@ def _scan_side(lines: DataFrame, prefixes: DataFrame,
     return pairs.filter(ok).select("prefix_no", "line_id", line_col)
 
 
+def _length_bands(lengths: list[int]) -> dict[int, list[int]]:
+    """Group prefix lengths by the smallest power of two at or above each."""
+    bands: dict[int, list[int]] = {}
+    for n in lengths:
+        width = 1 << max(n - 1, 0).bit_length() if n else 0
+        bands.setdefault(width, []).append(n)
+    return bands
+
+
+def scan_counts(lines: DataFrame, prefixes: DataFrame,
+                line_col: str = "line") -> DataFrame:
+    """``prefix_no, n_scan``: scan matches per prefix; prefixes without any left out.
+
+    Each line is cut into ``(whitespace gap, leading text)`` pieces, one per
+    band of prefix lengths (1, 2, 3-4, 5-8, ...), and the pieces are counted
+    map-side. Lines share their first few dozen characters (timestamp gap,
+    key, padding), so only distinct pieces are expanded to every prefix
+    length of their band and joined to the workload; line text never leaves
+    its task.
+    """
+    split = scan_split(lines, line_col).select("_gap", "_rest")
+    lead, body = C.split_prefix("prefix")
+    work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"),
+                           body.alias("_body"))
+    bands = _length_bands(prefix_lengths(work, "_body") or [0])
+    rest = F.col("_rest")
+    band_of = F.array(*[
+        F.struct(F.lit(width).alias("width"), F.lit(min(ns)).alias("shortest"),
+                 F.array(*[F.lit(n) for n in sorted(ns)]).alias("lengths"))
+        for width, ns in sorted(bands.items())])
+    fitting = F.filter(band_of, lambda b: b["shortest"] <= F.length(rest))
+    pieces = (split.select("_gap", F.explode(fitting).alias("_band"), "_rest")
+              .groupBy("_gap", F.col("_band.lengths").alias("_lengths"),
+                       F.substring(rest, 1, F.col("_band.width")).alias("_head"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    head = F.col("_head")
+    expanded = (pieces
+                .withColumn("_plen", F.explode(F.filter(
+                    "_lengths", lambda n: n <= F.length(head))))
+                .select("_gap", "_n", "_plen",
+                        F.substring(head, 1, F.col("_plen")).alias("_phead")))
+    side = maybe_broadcast(
+        work.filter(F.col("_body").isNotNull())
+        .select("prefix_no", "_lead", F.length("_body").alias("_plen"),
+                F.col("_body").alias("_phead")), ("_phead",))
+    ok = C.scan_match_columns(F.col("_gap"), F.col("_phead"), F.col("_lead"),
+                              F.col("_phead"))
+    return (expanded.join(side, ["_plen", "_phead"]).filter(ok)
+            .groupBy("prefix_no").agg(F.sum("_n").alias("n_scan")))
+
+
 def reconcile_index(lines: DataFrame, prefixes: DataFrame,
                     line_col: str = "line") -> DataFrame:
     """Per prefix: index and scan match counts and whether they agree.
@@ -168,8 +235,7 @@ def reconcile_index(lines: DataFrame, prefixes: DataFrame,
     of prefixes. Disagreements are reported, never raised.
     """
     index = match_counts(keyed(lines, line_col), prefixes)
-    scan_hits = (_scan_side(lines, prefixes, line_col)
-                 .groupBy("prefix_no").agg(F.count(F.lit(1)).alias("n_scan")))
+    scan_hits = scan_counts(lines, prefixes, line_col)
     return (prefixes.select("prefix_no", "prefix")
             .join(index, "prefix_no", "left")
             .join(scan_hits, "prefix_no", "left")

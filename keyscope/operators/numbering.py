@@ -46,8 +46,10 @@ def rank_within_groups(df: DataFrame, order_cols: list[str | Column],
         Window.unboundedPreceding, -1)
     offsets = pieces.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = (tagged.withColumn("_part", part)
-              .join(maybe_broadcast(offsets), keys))
+    # Without groups there is one offset row per range partition, a bound
+    # set by the partition count; with groups the size is checked first.
+    small = F.broadcast(offsets) if not group_cols else maybe_broadcast(offsets)
+    joined = tagged.withColumn("_part", part).join(small, keys)
     rank = F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(start)
     return joined.withColumn(rank_col, rank).drop(
         "_rid", "_part", "_first", "_offset")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyscope.functions.patterns import render_sql
 from keyscope.operators import batch as B
+from keyscope.session import spread
 from keyscope.sources.tables import log_lines, search_prefixes
 
 # The key of every keyed line, shared by the DuckDB checks below.
@@ -26,7 +27,7 @@ GROUP BY p.prefix_no, p.prefix
 
 def search_many(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, prefix, n_matches, first_line`` for every prefix."""
-    return B.search_many(log_lines(spark, tables_dir), search_prefixes(spark, tables_dir))
+    return B.search_many(spread(log_lines(spark, tables_dir)), search_prefixes(spark, tables_dir))
 
 
 # DuckDB check: every keyed line under every prefix it matches.
@@ -38,7 +39,7 @@ FROM search_prefixes p JOIN k ON starts_with(k.key, p.prefix)
 
 def search_lines_many(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, line_id, line``: matches of every prefix."""
-    return B.search_lines_many(log_lines(spark, tables_dir),
+    return B.search_lines_many(spread(log_lines(spark, tables_dir)),
                                search_prefixes(spark, tables_dir))
 
 
@@ -60,7 +61,7 @@ SELECT prefix_no, 0, NULL, NULL, n, n FROM t WHERE least(n, 10) = 0
 def first_matches_many(spark: SparkSession, tables_dir: str,
                        limit: int = 10) -> DataFrame:
     """``prefix_no, rank, line_id, line, n_matches, n_hidden`` per prefix."""
-    return B.first_matches_many(log_lines(spark, tables_dir),
+    return B.first_matches_many(spread(log_lines(spark, tables_dir)),
                                 search_prefixes(spark, tables_dir), limit)
 
 
@@ -76,7 +77,7 @@ FROM search_prefixes p JOIN d ON starts_with(d.key, p.prefix)
 
 def autocomplete_many(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, rank, key``: completions of every prefix."""
-    return B.autocomplete_many(log_lines(spark, tables_dir),
+    return B.autocomplete_many(spread(log_lines(spark, tables_dir)),
                                search_prefixes(spark, tables_dir))
 
 
@@ -91,7 +92,7 @@ FROM search_prefixes p
 
 def prefix_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, prefix, exists`` for every prefix."""
-    return B.prefix_exists(log_lines(spark, tables_dir), search_prefixes(spark, tables_dir))
+    return B.prefix_exists(spread(log_lines(spark, tables_dir)), search_prefixes(spark, tables_dir))
 
 
 # Lines split after their header, for the scan checks below: a prefix
@@ -120,7 +121,7 @@ FROM search_prefixes p JOIN i USING (prefix_no) JOIN s USING (prefix_no)
 
 def reconcile_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, prefix, n_index, n_scan, agree`` for every prefix."""
-    return B.reconcile_index(log_lines(spark, tables_dir),
+    return B.reconcile_index(spread(log_lines(spark, tables_dir)),
                              search_prefixes(spark, tables_dir))
 
 
@@ -138,5 +139,5 @@ SELECT prefix_no, line_id, line, 'scan' AS side FROM (SELECT * FROM s EXCEPT ALL
 
 def index_scan_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix_no, line_id, line, side``: where index and scan disagree."""
-    return B.index_scan_diff(log_lines(spark, tables_dir),
+    return B.index_scan_diff(spread(log_lines(spark, tables_dir)),
                              search_prefixes(spark, tables_dir))

@@ -28,7 +28,7 @@ from keyscope.operators.keys import extract_keys, keyed_only
 from keyscope.operators.numbering import number_lines
 from keyscope.operators.rows import side_by_side
 from keyscope.operators.search import first_rows, prefix_filter
-from keyscope.session import fresh_path
+from keyscope.session import fresh_path, spread
 from keyscope.sources import published
 from keyscope.sources.tables import log_lines
 
@@ -42,15 +42,32 @@ def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
         F.col("line_no").cast("bigint").alias("line_no"), "line_id", "key", "line")
 
 
+def statistics_from_keys(per_key: DataFrame) -> DataFrame:
+    """``total_lines, indexed_lines, distinct_keys, prefix_nodes`` from key counts.
+
+    ``per_key`` holds ``key, n_lines`` for every key, plus rows with a null
+    key counting the lines that had none. It has one row per key, so the
+    aggregates over it are cheap.
+    """
+    counts = per_key.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("total_lines"),
+        F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n_lines"))), F.lit(0))
+        .cast("bigint").alias("indexed_lines"),
+        F.count_distinct("key").cast("bigint").alias("distinct_keys"))
+    nodes = KS.prefix_node_count(per_key.filter(F.col("key").isNotNull()))
+    return side_by_side(counts, nodes).select(
+        "total_lines", "indexed_lines", "distinct_keys", "prefix_nodes")
+
+
 def index_statistics(lines: DataFrame) -> DataFrame:
-    """``total_lines, indexed_lines, distinct_keys, prefix_nodes`` of a build."""
+    """``total_lines, indexed_lines, distinct_keys, prefix_nodes`` of a build.
+
+    Non-blank lines are keyed once and reduced to one row per key (lines
+    without a key fall under a null key) by a map-side partial aggregate.
+    """
     kept = extract_keys(lines.select("line").filter(~C.is_blank("line")))
-    counts = kept.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_lines"),
-        F.count_if(F.length("key") > 0).cast("bigint").alias("indexed_lines"))
-    card = KS.key_cardinality(keyed_only(kept)).withColumnRenamed("n_keys", "distinct_keys")
-    return side_by_side(counts, card).select(
-        "total_lines", "indexed_lines", "distinct_keys", "prefix_nodes")
+    per_key = kept.groupBy("key").agg(F.count(F.lit(1)).alias("n_lines"))
+    return statistics_from_keys(per_key)
 
 
 def build_index(lines: DataFrame, location: str) -> str:
@@ -66,9 +83,19 @@ def build_index(lines: DataFrame, location: str) -> str:
      .write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "lines")))
     stored = spark.read.parquet(published.generation_path(location, gen, "lines"))
-    (KS.key_counts(stored).coalesce(1).write.mode("errorifexists")
+    (KS.key_counts(stored).write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "keys")))
-    (index_statistics(lines).coalesce(1).write.mode("errorifexists")
+    # Statistics come from the small keys table just written, plus one
+    # count of the non-blank input lines; no key is extracted twice.
+    keys = spark.read.parquet(published.generation_path(location, gen, "keys"))
+    non_blank = lines.select("line").filter(~C.is_blank("line")).agg(
+        F.count(F.lit(1)).alias("_all"))
+    keyed_total = keys.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("_keyed"))
+    unkeyed = side_by_side(non_blank, keyed_total).select(
+        F.lit(None).cast("string").alias("key"),
+        (F.col("_all") - F.col("_keyed")).alias("n_lines"))
+    (statistics_from_keys(keys.select("key", "n_lines").unionByName(unkeyed))
+     .coalesce(1).write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "stats")))
     published.commit(spark, location, gen)
     return gen
@@ -103,7 +130,7 @@ def index_log_files(spark: SparkSession, tables_dir: str,
                     location: str | None = None) -> DataFrame:
     """Build the index of ``log_lines`` and return its ``lines`` table."""
     location = location or fresh_path(spark, "index")
-    build_index(log_lines(spark, tables_dir), location)
+    build_index(spread(log_lines(spark, tables_dir)), location)
     return read_index(spark, location)
 
 
@@ -123,7 +150,7 @@ SELECT (SELECT count(*) FROM n)::BIGINT AS total_lines,
 
 def index_log_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``total_lines, indexed_lines, distinct_keys, prefix_nodes`` of the index."""
-    return index_statistics(log_lines(spark, tables_dir))
+    return index_statistics(spread(log_lines(spark, tables_dir)))
 
 
 # DuckDB check: the saved index filtered by the default prefix.
@@ -141,7 +168,7 @@ def search_saved_index(spark: SparkSession, tables_dir: str,
     """
     if location is None:
         location = fresh_path(spark, "index")
-        build_index(log_lines(spark, tables_dir), location)
+        build_index(spread(log_lines(spark, tables_dir)), location)
     return search_index(spark, location, prefix)
 
 
@@ -170,5 +197,5 @@ def search_log_file(spark: SparkSession, tables_dir: str,
     from keyscope.operators.search import check_limit
 
     check_limit(limit)
-    matches = prefix_filter(numbered_keyed_lines(log_lines(spark, tables_dir)), prefix)
+    matches = prefix_filter(numbered_keyed_lines(spread(log_lines(spark, tables_dir))), prefix)
     return first_rows(matches, limit, "line_no", ["line_no", "line"])

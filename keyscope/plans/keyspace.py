@@ -8,6 +8,7 @@ from keyscope.functions.patterns import render_sql
 from keyscope.operators import keyspace as KS
 from keyscope.operators.batch import keyed
 from keyscope.operators.keys import extract_keys
+from keyscope.session import spread
 from keyscope.sources.tables import log_lines
 
 # Keys of the keyed lines, and the distinct non-empty prefixes of the
@@ -30,7 +31,7 @@ SELECT key, count(*)::BIGINT AS n_lines FROM kk GROUP BY key
 
 def key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key, n_lines``: keyed lines under each distinct key."""
-    return KS.key_counts(keyed(log_lines(spark, tables_dir)))
+    return KS.key_counts(keyed(spread(log_lines(spark, tables_dir))))
 
 
 # DuckDB check: distinct keys ranked in code-point order.
@@ -41,7 +42,7 @@ SELECT row_number() OVER (ORDER BY key)::INT AS rank, key FROM dk
 
 def list_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``rank, key``: every distinct key in code-point order."""
-    return KS.list_keys(keyed(log_lines(spark, tables_dir)))
+    return KS.list_keys(keyed(spread(log_lines(spark, tables_dir))))
 
 
 # DuckDB check: completions of the default prefix.
@@ -54,7 +55,7 @@ WHERE starts_with(key, 'ERROR.database')
 def autocomplete(spark: SparkSession, tables_dir: str,
                  prefix: str | None = "ERROR.database") -> DataFrame:
     """``rank, key``: distinct keys starting with ``prefix``, sorted."""
-    return KS.autocomplete(keyed(log_lines(spark, tables_dir)), prefix)
+    return KS.autocomplete(keyed(spread(log_lines(spark, tables_dir))), prefix)
 
 
 # DuckDB check: distinct keys and prefix nodes.
@@ -66,12 +67,12 @@ SELECT (SELECT count(*) FROM dk)::BIGINT AS n_keys,
 
 def key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n_keys, prefix_nodes``: exact distinct keys and prefix-tree nodes."""
-    return KS.key_cardinality(keyed(log_lines(spark, tables_dir)))
+    return KS.key_cardinality(keyed(spread(log_lines(spark, tables_dir))))
 
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n_keys_est, prefix_nodes_est``: sketch estimates within a few percent."""
-    return KS.approx_key_cardinality(keyed(log_lines(spark, tables_dir)))
+    return KS.approx_key_cardinality(keyed(spread(log_lines(spark, tables_dir))))
 
 
 # DuckDB check: lines seen, lines with a key, prefix nodes.
@@ -84,7 +85,7 @@ SELECT (SELECT count(*) FROM log_lines)::BIGINT AS total_lines,
 
 def index_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``total_lines, indexed_lines, prefix_nodes`` over the lines as given."""
-    return KS.index_stats(extract_keys(log_lines(spark, tables_dir)))
+    return KS.index_stats(extract_keys(spread(log_lines(spark, tables_dir))))
 
 
 # DuckDB check: lines beneath every prefix and whether it is a key.
@@ -98,7 +99,7 @@ FROM px JOIN kc USING (key) GROUP BY px.prefix, px.depth
 
 def prefix_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``prefix, depth, n_lines, is_key`` for every non-empty key prefix."""
-    return KS.prefix_rollup(keyed(log_lines(spark, tables_dir)))
+    return KS.prefix_rollup(keyed(spread(log_lines(spark, tables_dir))))
 
 
 # DuckDB check: the one-character extensions of the default prefix.
@@ -113,7 +114,7 @@ GROUP BY 1, 2
 def prefix_children(spark: SparkSession, tables_dir: str,
                     prefix: str = "ERROR.") -> DataFrame:
     """``child, next_char, n_lines, is_key``: one step down from ``prefix``."""
-    return KS.prefix_children(keyed(log_lines(spark, tables_dir)), prefix)
+    return KS.prefix_children(keyed(spread(log_lines(spark, tables_dir))), prefix)
 
 
 # DuckDB check: the prefix tree with parents, siblings and pre-order.
@@ -136,4 +137,4 @@ FROM nodes
 
 def prefix_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key prefix tree in depth-first order, one row per node."""
-    return KS.prefix_hierarchy(keyed(log_lines(spark, tables_dir)))
+    return KS.prefix_hierarchy(keyed(spread(log_lines(spark, tables_dir))))

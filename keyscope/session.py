@@ -72,3 +72,18 @@ def maybe_broadcast(df: DataFrame, text_cols: tuple[str, ...] = ()) -> DataFrame
     in is planned as a shuffle join instead.
     """
     return F.broadcast(df) if fits_broadcast(df, text_cols) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a few-split input over all cores before CPU-heavy work.
+
+    A table stored as one large row group is read by one task, which then
+    runs every regex of a multi-pass job alone. When the input has fewer
+    splits than half the session's parallelism, rows are dealt round-robin
+    to that many partitions; a large input, with many splits, is returned
+    unchanged and pays nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
