@@ -13,7 +13,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = ("log_lines", "log_records", "key_postings", "search_prefixes",
-          "key_taxonomy", "message_catalogue", "pages", "part")
+          "key_taxonomy", "message_catalogue", "pages")
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +38,28 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return Path(root)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return str(data_root / "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
+
+
+def lines_df(spark, texts):
+    """A ``line_id, line`` table with ids 0, 1, 2, ... for ``texts``."""
+    return spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+
+
+def prefixes_df(spark, prefixes):
+    """A ``prefix_no, prefix`` workload numbered from 1."""
+    return spark.createDataFrame([(i + 1, p) for i, p in enumerate(prefixes)],
+                                 "prefix_no int, prefix string")
 
 
 @pytest.fixture(scope="session")
