@@ -79,12 +79,17 @@ def test_first_matches_limits(spark):
 _KEYCHARS = st.sampled_from(list("AEIR._%数😀 \t") + ["ER", "ERROR", "ERROR."])
 
 
+def _words(max_size):
+    """Short strings built from single characters and a few longer pieces."""
+    return st.lists(_KEYCHARS, max_size=max_size).map("".join)
+
+
 @st.composite
 def corpus(draw):
-    keys = draw(st.lists(st.text(_KEYCHARS, max_size=6), min_size=1, max_size=20))
+    keys = draw(st.lists(_words(6), min_size=1, max_size=20))
     texts = [f"{TS} {k} m" if draw(st.booleans()) else f"{TS}  {k}" for k in keys]
     texts += draw(st.lists(st.sampled_from(["", "prose", f" {TS} A", f"{TS} "]), max_size=3))
-    prefixes = draw(st.lists(st.one_of(st.none(), st.text(_KEYCHARS, max_size=4)),
+    prefixes = draw(st.lists(st.one_of(st.none(), _words(4)),
                              min_size=1, max_size=6))
     return texts, prefixes
 
