@@ -25,7 +25,7 @@ from keyscope.functions import columns as C
 from keyscope.functions.patterns import render_sql
 from keyscope.operators import keyspace as KS
 from keyscope.operators.keys import extract_keys, keyed_only
-from keyscope.operators.numbering import number_lines
+from keyscope.operators.numbering import number_in_order
 from keyscope.operators.rows import side_by_side
 from keyscope.operators.search import first_rows, prefix_filter
 from keyscope.session import fresh_path, spread
@@ -35,11 +35,18 @@ from keyscope.sources.tables import log_lines
 
 def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
     """``line_no, line_id, key, line`` for the keyed, non-blank lines."""
+    return _numbered_keyed_lines(lines)[0]
+
+
+def _numbered_keyed_lines(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The keyed, numbered lines, and how many non-blank lines were numbered."""
     kept = lines.select("line_id", "line").filter(~C.is_blank("line"))
-    numbered = number_lines(kept, "line_id", "line_no")
+    numbered, n_non_blank = number_in_order(kept, "line_id", "line_no",
+                                            cut_from=lines.select("line_id"))
     cleaned = numbered.withColumn("line", C.strip_trailing_whitespace("line"))
-    return keyed_only(extract_keys(cleaned)).select(
+    keyed = keyed_only(extract_keys(cleaned)).select(
         F.col("line_no").cast("bigint").alias("line_no"), "line_id", "key", "line")
+    return keyed, n_non_blank
 
 
 def statistics_from_keys(per_key: DataFrame) -> DataFrame:
@@ -73,11 +80,14 @@ def index_statistics(lines: DataFrame) -> DataFrame:
 def build_index(lines: DataFrame, location: str) -> str:
     """Index ``lines`` at ``location``, replacing its current index.
 
+    The numbering shuffles the lines by piece before any key is extracted,
+    so even an input of few splits is keyed by every core.
+
     Returns the committed generation.
     """
     spark = lines.sparkSession
     gen = published.new_generation()
-    keyed = numbered_keyed_lines(lines)
+    keyed, n_non_blank = _numbered_keyed_lines(lines)
     (keyed.repartitionByRange("key", "line_no")
      .sortWithinPartitions("key", "line_no")
      .write.mode("errorifexists")
@@ -85,15 +95,13 @@ def build_index(lines: DataFrame, location: str) -> str:
     stored = spark.read.parquet(published.generation_path(location, gen, "lines"))
     (KS.key_counts(stored).write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "keys")))
-    # Statistics come from the small keys table just written, plus one
-    # count of the non-blank input lines; no key is extracted twice.
+    # Statistics come from the small keys table just written and the count
+    # of non-blank lines the numbering found; the raw lines are not read again.
     keys = spark.read.parquet(published.generation_path(location, gen, "keys"))
-    non_blank = lines.select("line").filter(~C.is_blank("line")).agg(
-        F.count(F.lit(1)).alias("_all"))
-    keyed_total = keys.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("_keyed"))
-    unkeyed = side_by_side(non_blank, keyed_total).select(
-        F.lit(None).cast("string").alias("key"),
-        (F.col("_all") - F.col("_keyed")).alias("n_lines"))
+    unkeyed = keys.agg(
+        (F.lit(n_non_blank) - F.coalesce(F.sum("n_lines"), F.lit(0)))
+        .cast("bigint").alias("n_lines")).select(
+        F.lit(None).cast("string").alias("key"), "n_lines")
     (statistics_from_keys(keys.select("key", "n_lines").unionByName(unkeyed))
      .coalesce(1).write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "stats")))
@@ -130,7 +138,7 @@ def index_log_files(spark: SparkSession, tables_dir: str,
                     location: str | None = None) -> DataFrame:
     """Build the index of ``log_lines`` and return its ``lines`` table."""
     location = location or fresh_path(spark, "index")
-    build_index(spread(log_lines(spark, tables_dir)), location)
+    build_index(log_lines(spark, tables_dir), location)
     return read_index(spark, location)
 
 
@@ -168,7 +176,7 @@ def search_saved_index(spark: SparkSession, tables_dir: str,
     """
     if location is None:
         location = fresh_path(spark, "index")
-        build_index(spread(log_lines(spark, tables_dir)), location)
+        build_index(log_lines(spark, tables_dir), location)
     return search_index(spark, location, prefix)
 
 
@@ -197,5 +205,5 @@ def search_log_file(spark: SparkSession, tables_dir: str,
     from keyscope.operators.search import check_limit
 
     check_limit(limit)
-    matches = prefix_filter(numbered_keyed_lines(spread(log_lines(spark, tables_dir))), prefix)
+    matches = prefix_filter(numbered_keyed_lines(log_lines(spark, tables_dir)), prefix)
     return first_rows(matches, limit, "line_no", ["line_no", "line"])

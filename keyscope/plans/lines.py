@@ -13,7 +13,7 @@ from keyscope.functions import columns as C
 from keyscope.functions.patterns import render_sql
 from keyscope.operators import keys as K
 from keyscope.operators import search as S
-from keyscope.operators.numbering import number_lines as _number
+from keyscope.operators.numbering import number_in_order
 from keyscope.session import fresh_path
 from keyscope.sources import published
 from keyscope.sources.tables import log_lines, read_table
@@ -88,8 +88,10 @@ FROM log_lines WHERE NOT regexp_matches(line, $BLANK_PATTERN$)
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, line_no``: 0-based position among non-blank lines."""
-    rows = log_lines(spark, tables_dir).filter(~C.is_blank("line")).select("line_id")
-    return _number(rows).select("line_id", F.col("line_no").cast("bigint"))
+    raw = log_lines(spark, tables_dir)
+    rows = raw.filter(~C.is_blank("line")).select("line_id")
+    numbered, _ = number_in_order(rows, "line_id", "line_no", cut_from=raw.select("line_id"))
+    return numbered.select("line_id", F.col("line_no").cast("bigint"))
 
 
 # DuckDB check: lines whose key starts with the default prefix.

@@ -1,9 +1,11 @@
 """Replaceable outputs without deleting anything.
 
 A location holds any number of generations, each in its own folder
-``g=<generation>/``, and an append-only commit log ``_commits/``. Writing a
-new output means writing a fresh generation and then appending one commit
-row; readers take the latest committed generation. A stop before the commit
+``g=<generation>/``, and an append-only commit log ``_commits/`` holding one
+small marker folder per committed generation. Writing a new output means
+writing a fresh generation and then writing its marker; readers take the
+latest committed generation, found from a listing of the markers alone, so
+opening an index costs no Spark job. A stop before the commit
 leaves the previous generation in force, and a rerun simply commits a new
 generation with the same content. Superseded generations stay on disk for
 the retention policy of whoever owns the location; nothing here removes
@@ -17,7 +19,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -33,21 +34,32 @@ def generation_path(location: str, generation: str, table: str | None = None) ->
 
 
 def commit(spark: SparkSession, location: str, generation: str) -> None:
-    """Make ``generation`` the current content of ``location``."""
-    row = spark.createDataFrame([(generation,)], "generation string")
-    row.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{COMMITS}")
+    """Make ``generation`` the current content of ``location``.
+
+    The marker is a one-line text output in its own folder, named by the
+    generation; the output committer moves its single file into place at
+    the end, so a marker is either absent or whole.
+    """
+    marker = spark.createDataFrame([(generation,)], "value string")
+    (marker.coalesce(1).write.mode("errorifexists")
+     .text(f"{location.rstrip('/')}/{COMMITS}/{generation}"))
 
 
 def latest_generation(spark: SparkSession, location: str) -> str:
-    """The most recently committed generation; raises if there is none."""
+    """The most recently committed generation; raises if there is none.
+
+    Only the file listing of the commit log is read, on the driver, and the
+    generation is the name of the marker folder holding each file.
+    """
     try:
-        found = (spark.read.parquet(f"{location.rstrip('/')}/{COMMITS}")
-                 .agg(F.max("generation")).first()[0])
+        files = (spark.read.option("recursiveFileLookup", "true")
+                 .text(f"{location.rstrip('/')}/{COMMITS}").inputFiles())
     except AnalysisException as exc:
         raise FileNotFoundError(f"no committed output at {location}") from exc
-    if found is None:
+    found = [f.rstrip("/").rsplit("/", 2)[-2] for f in files]
+    if not found:
         raise FileNotFoundError(f"no committed output at {location}")
-    return found
+    return max(found)
 
 
 def read_current(spark: SparkSession, location: str, table: str) -> DataFrame:
