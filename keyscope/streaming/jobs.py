@@ -17,7 +17,7 @@ them again picks up only files that arrived since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyscope.operators.batch import keyed
@@ -80,9 +80,12 @@ def read_counts(spark: SparkSession, location: str, key_cols: list[str],
         rows = spark.read.parquet(f"{location}/table")
     except Exception:
         return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*key_cols).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_r", F.row_number().over(latest))
-            .filter("_r = 1").drop("_r", "batch_id"))
+    # A replayed batch repeats its rows exactly, so any row of a key's
+    # latest batch is the current one. The aggregate combines map-side, so a
+    # key that changed in every batch still moves one row per task.
+    values = [c for c in rows.columns if c not in (*key_cols, "batch_id")]
+    return rows.groupBy(*key_cols).agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def run_index_lines(stream: DataFrame, location: str) -> None:
