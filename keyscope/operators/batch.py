@@ -17,7 +17,7 @@ from keyscope.operators.keys import extract_keys, keyed_only, with_computed_once
 from keyscope.operators.numbering import rank_within_groups
 from keyscope.operators.prefixjoin import prefix_join, prefix_lengths
 from keyscope.operators.search import check_limit
-from keyscope.session import maybe_broadcast
+from keyscope.session import checkpoint_dir, maybe_broadcast
 
 FIRST_LINE_CHARS = 80
 
@@ -250,17 +250,24 @@ def index_scan_diff(lines: DataFrame, prefixes: DataFrame,
     """Lines found by exactly one of index and scan, per prefix.
 
     Columns: ``prefix_no, line_id, line, side`` with side 'index' or 'scan'.
-    Both sides are tagged and unioned, then grouped by ``(prefix_no,
-    line_id)``; a pair seen by one side only is a difference.
+    Both sides are reduced to tagged ``(prefix_no, line_id)`` pairs, without
+    the line text, and grouped; a pair seen by one side only is a
+    difference. The differences (few, when index and scan mostly agree) are
+    checkpointed and only then joined back to their lines, broadcast when
+    the size check passes, so the line text never crosses a shuffle once
+    per prefix.
     """
     index = (prefix_join(keyed(lines, line_col), "key", prefixes)
-             .select("prefix_no", "line_id", line_col, F.lit(1).alias("_i")))
+             .select("prefix_no", "line_id", F.lit(1).alias("_i")))
     scan = _scan_side(lines, prefixes, line_col).select(
-        "prefix_no", "line_id", line_col, F.lit(2).alias("_i"))
-    both = index.unionByName(scan)
-    return (both.groupBy("prefix_no", "line_id")
-            .agg(F.sum("_i").alias("_s"), F.first(line_col).alias(line_col))
+        "prefix_no", "line_id", F.lit(2).alias("_i"))
+    checkpoint_dir(lines.sparkSession)
+    diff = (index.unionByName(scan)
+            .groupBy("prefix_no", "line_id").agg(F.sum("_i").alias("_s"))
             .filter(F.col("_s") != 3)
+            .checkpoint(eager=True))
+    text = lines.select("line_id", line_col)
+    return (text.join(maybe_broadcast(diff), "line_id")
             .select("prefix_no", "line_id", line_col,
                     F.when(F.col("_s") == 1, "index").otherwise("scan").alias("side")))
 
