@@ -39,12 +39,23 @@ def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _numbered_keyed_lines(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The keyed, numbered lines, and how many non-blank lines were numbered."""
-    kept = lines.select("line_id", "line").filter(~C.is_blank("line"))
-    numbered, n_non_blank = number_in_order(kept, "line_id", "line_no",
+    """The keyed, numbered lines, and how many non-blank lines were numbered.
+
+    Keys are extracted in the scan stage, before the numbering shuffle, so
+    the key regex runs once per line however many passes follow. Key and
+    kept text share one projection, where the regex is evaluated once per
+    row. Unkeyed lines still take up a number, so they cross the shuffle,
+    but as bare ids without their text. An input of few splits is first
+    spread over all cores, so the regex work is shared even then.
+    """
+    kept = spread(lines.select("line_id", "line")).filter(~C.is_blank("line"))
+    key = C.extract_key("line")
+    slim = kept.select(
+        "line_id", key.alias("key"),
+        F.when(key.isNotNull(), C.strip_trailing_whitespace("line")).alias("line"))
+    numbered, n_non_blank = number_in_order(slim, "line_id", "line_no",
                                             cut_from=lines.select("line_id"))
-    cleaned = numbered.withColumn("line", C.strip_trailing_whitespace("line"))
-    keyed = keyed_only(extract_keys(cleaned)).select(
+    keyed = keyed_only(numbered).select(
         F.col("line_no").cast("bigint").alias("line_no"), "line_id", "key", "line")
     return keyed, n_non_blank
 
