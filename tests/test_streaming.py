@@ -9,18 +9,18 @@ from keyscope.streaming import jobs as S
 from model import key_of, matches
 
 TS = "2024-01-15 09:00:00.000"
-ROUNDS = [
+ARRIVALS = [
     [f"{TS}  ERROR.db.timeout  a", "prose without a header", f"{TS}  INFO.api  b", "  "],
     [f"{TS}  ERROR.db.timeout  a", f"{TS}  ERROR.disk  c", f"{TS}\tWARN.mem  d"],
     [f"{TS}  INFO.api  b", f" {TS}  INFO.api  indented", f"{TS}  "],
 ]
 
 
-def _write_round(spark, folder, round_no, start_id):
-    texts = ROUNDS[round_no]
-    rows = [(start_id + i, f"f{round_no}.log", i + 1, t) for i, t in enumerate(texts)]
+def _write_arrival(spark, folder, arrival_no, start_id):
+    texts = ARRIVALS[arrival_no]
+    rows = [(start_id + i, f"f{arrival_no}.log", i + 1, t) for i, t in enumerate(texts)]
     (spark.createDataFrame(rows, S.LOG_LINES_SCHEMA).coalesce(1)
-     .write.parquet(f"{folder}/round={round_no}", mode="errorifexists"))
+     .write.parquet(f"{folder}/arrival={arrival_no}", mode="errorifexists"))
     return start_id + len(texts)
 
 
@@ -28,9 +28,9 @@ def test_jobs_survive_restarts_and_match_the_batch_answer(spark, scratch):
     source = f"{scratch}/incoming"
     prefixes = prefixes_df(spark, ["ERROR", "INFO.api", "", "none"])
     seen, next_id = [], 0
-    for round_no in range(len(ROUNDS)):
-        next_id = _write_round(spark, source, round_no, next_id)
-        seen += ROUNDS[round_no]
+    for arrival_no in range(len(ARRIVALS)):
+        next_id = _write_arrival(spark, source, arrival_no, next_id)
+        seen += ARRIVALS[arrival_no]
         for _ in range(2):  # a second run with nothing new changes nothing
             stream = S.read_line_stream(spark, source, "*.parquet")
             S.run_index_lines(stream, f"{scratch}/index")
