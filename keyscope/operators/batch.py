@@ -66,7 +66,12 @@ def search_lines_many(lines: DataFrame, prefixes: DataFrame,
 def match_counts(keyed_rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``prefix_no, n_matches`` for every prefix, zero when nothing matches."""
     per_key = keyed_rows.groupBy("key").agg(F.count(F.lit(1)).alias("n_lines"))
-    hits = (prefix_join(per_key, "key", prefixes)
+    return counts_from_keys(per_key, prefixes)
+
+
+def counts_from_keys(per_key: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``prefix_no, n_matches`` from a ``key, n_lines`` table; zeros kept."""
+    hits = (prefix_join(per_key.select("key", "n_lines"), "key", prefixes)
             .groupBy("prefix_no").agg(F.sum("n_lines").alias("n_matches")))
     return (prefixes.select("prefix_no").join(hits, "prefix_no", "left")
             .select("prefix_no",
@@ -99,23 +104,37 @@ def first_matches_many(lines: DataFrame, prefixes: DataFrame, limit: int = 10,
     """
     check_limit(limit)
     rows = keyed(lines, line_col)
-    totals = match_counts(rows, prefixes)
+    per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n_lines"))
+    return first_matches_of_keyed(rows, per_key, prefixes, limit, line_col)
+
+
+def first_matches_of_keyed(rows: DataFrame, per_key: DataFrame, prefixes: DataFrame,
+                           limit: int = 10, line_col: str = "line",
+                           extra_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Per prefix, the ``limit`` first of already keyed rows by ``line_id``.
+
+    ``rows`` holds ``line_id, key, <line_col>`` and ``extra_cols``;
+    ``per_key`` holds ``key, n_lines`` for the same rows, such as the key
+    table a saved index keeps. Columns: ``prefix_no, rank, line_id,
+    <extra_cols>, <line_col>, n_matches, n_hidden``.
+    """
+    check_limit(limit)
+    out_cols = ["line_id", *extra_cols, line_col]
+    totals = counts_from_keys(per_key, prefixes)
     by_id = Window.partitionBy("prefix_no").orderBy("line_id")
     heads = first_per_key(rows, limit, line_col) if limit > 0 else rows.limit(0)
     shown = (prefix_join(heads, "key", prefixes)
              .withColumn("rank", F.row_number().over(by_id))
              .filter(F.col("rank") <= limit)
-             .select("prefix_no", F.col("rank").cast("int").alias("rank"),
-                     "line_id", line_col))
-    types = {c: rows.schema[c].dataType for c in ("line_id", line_col)}
+             .select("prefix_no", F.col("rank").cast("int").alias("rank"), *out_cols))
+    types = {c: rows.schema[c].dataType for c in out_cols}
     n_shown = F.least(F.col("n_matches"), F.lit(limit))
     empty = totals.filter(n_shown == 0).select(
         "prefix_no", F.lit(0).alias("rank"),
-        F.lit(None).cast(types["line_id"]).alias("line_id"),
-        F.lit(None).cast(types[line_col]).alias(line_col))
+        *[F.lit(None).cast(types[c]).alias(c) for c in out_cols])
     return (shown.unionByName(empty)
             .join(maybe_broadcast(totals), "prefix_no")
-            .select("prefix_no", "rank", "line_id", line_col, "n_matches",
+            .select("prefix_no", "rank", *out_cols, "n_matches",
                     (F.col("n_matches") - n_shown).alias("n_hidden")))
 
 

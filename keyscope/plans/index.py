@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from keyscope.functions import columns as C
 from keyscope.functions.patterns import render_sql
+from keyscope.operators import batch as B
 from keyscope.operators import keyspace as KS
 from keyscope.operators.keys import extract_keys, keyed_only
 from keyscope.operators.numbering import number_in_order
@@ -30,7 +31,7 @@ from keyscope.operators.rows import side_by_side
 from keyscope.operators.search import first_rows, prefix_filter
 from keyscope.session import fresh_path, spread
 from keyscope.sources import published
-from keyscope.sources.tables import log_lines
+from keyscope.sources.tables import log_lines, search_prefixes
 
 
 def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
@@ -134,6 +135,22 @@ def search_index(spark: SparkSession, location: str, prefix: str | None) -> Data
         "line_no", "line_id", "key", "line")
 
 
+def search_index_many(spark: SparkSession, location: str, prefixes: DataFrame,
+                      limit: int = 10) -> DataFrame:
+    """Answer a whole prefix workload from the saved index alone.
+
+    Columns: ``prefix_no, rank, line_no, line_id, line, n_matches,
+    n_hidden``. Totals come from the index's small ``keys`` table; the shown
+    lines from each key's first ``limit`` indexed lines, so no raw line is
+    read and a hot key moves at most ``limit`` rows per task.
+    """
+    lines = read_index(spark, location)
+    keys = read_index(spark, location, "keys")
+    found = B.first_matches_of_keyed(lines, keys, prefixes, limit, "line", ("line_no",))
+    return found.select("prefix_no", "rank", "line_no", "line_id", "line",
+                        "n_matches", "n_hidden")
+
+
 # DuckDB check: the keyed, numbered, right-trimmed non-blank lines.
 INDEX_LOG_FILES_SQL = render_sql("""
 WITH n AS (
@@ -218,3 +235,33 @@ def search_log_file(spark: SparkSession, tables_dir: str,
     check_limit(limit)
     matches = prefix_filter(numbered_keyed_lines(log_lines(spark, tables_dir)), prefix)
     return first_rows(matches, limit, "line_no", ["line_no", "line"])
+
+
+# DuckDB check: per prefix, the first ten indexed lines by number, with totals.
+SEARCH_SAVED_INDEX_MANY_SQL = ("""
+WITH idx AS (""" + INDEX_LOG_FILES_SQL + """),
+m AS (SELECT p.prefix_no, i.line_no, i.line_id, i.line
+      FROM search_prefixes p JOIN idx i ON starts_with(i.key, p.prefix)),
+t AS (SELECT p.prefix_no, count(m.line_id)::BIGINT AS n
+      FROM search_prefixes p LEFT JOIN m USING (prefix_no) GROUP BY p.prefix_no),
+s AS (SELECT prefix_no, row_number() OVER (PARTITION BY prefix_no ORDER BY line_no)::INT AS rank,
+             line_no, line_id, line FROM m QUALIFY rank <= 10)
+SELECT s.prefix_no, s.rank, s.line_no, s.line_id, s.line, t.n AS n_matches,
+       t.n - least(t.n, 10) AS n_hidden
+FROM s JOIN t USING (prefix_no)
+UNION ALL
+SELECT prefix_no, 0, NULL, NULL, NULL, n, n FROM t WHERE least(n, 10) = 0
+""")
+
+
+def search_saved_index_many(spark: SparkSession, tables_dir: str, limit: int = 10,
+                            location: str | None = None) -> DataFrame:
+    """Index ``log_lines`` once, then answer every prefix of the workload from it.
+
+    With no ``location`` the index is built in a fresh one first; the
+    answers themselves read only the saved tables.
+    """
+    if location is None:
+        location = fresh_path(spark, "index")
+        build_index(log_lines(spark, tables_dir), location)
+    return search_index_many(spark, location, search_prefixes(spark, tables_dir), limit)

@@ -85,3 +85,32 @@ def test_rebuilt_index_replaces_the_old_one(spark, scratch):
     index.build_index(lines.filter("line_id != 10"), location)
     got = sorted(r.line_id for r in index.search_index(spark, location, "A").collect())
     assert got == [40]
+
+
+def test_workload_from_saved_index_matches_a_brute_force_answer(spark, scratch):
+    from conftest import prefixes_df
+    from model import is_blank, key_of, matches
+
+    ts = "2024-01-15 09:00:00.000"
+    texts = [f"{ts}  A.b  x  ", "", f"{ts} A.b  x  ", "prose", f"{ts}  A.c", "\t",
+             f"{ts}  B", f"{ts}  A.b  x  "]
+    ids = [5, 9, 12, 13, 20, 21, 30, 31]
+    lines = spark.createDataFrame(list(zip(ids, texts)), "line_id bigint, line string")
+    location = f"{scratch}/idx"
+    index.build_index(lines, location)
+    prefixes = [None, "", "A", "A.b", "zzz", "A"]
+    got = sorted((r.prefix_no, r.rank, r.line_no, r.line_id, r.line, r.n_matches, r.n_hidden)
+                 for r in index.search_index_many(spark, location,
+                                                  prefixes_df(spark, prefixes), 1).collect())
+
+    kept = [(i, t) for i, t in zip(ids, texts) if not is_blank(t)]
+    numbered = [(n, i, t.rstrip()) for n, (i, t) in enumerate(kept)]
+    want = []
+    for no, p in enumerate(prefixes, 1):
+        hits = [(n, i, t) for n, i, t in numbered if matches(key_of(t), p)]
+        if hits:
+            n, i, t = hits[0]
+            want.append((no, 1, n, i, t, len(hits), len(hits) - 1))
+        else:
+            want.append((no, 0, None, None, None, 0, 0))
+    assert got == sorted(want, key=lambda r: r[:2])
