@@ -138,6 +138,26 @@ def first_matches_of_keyed(rows: DataFrame, per_key: DataFrame, prefixes: DataFr
                     (F.col("n_matches") - n_shown).alias("n_hidden")))
 
 
+def top_keys_many(lines: DataFrame, prefixes: DataFrame, k: int = 5,
+                  line_col: str = "line") -> DataFrame:
+    """Per prefix, the ``k`` keys with the most lines beneath it.
+
+    Columns: ``prefix_no, rank, key, n_lines``; ties go to the smaller key
+    in code-point order, and a prefix matching no key has no rows. Lines are
+    counted per key first (map-side), and the ranking filter is planned as a
+    group limit inside each task before the shuffle, so a prefix matching
+    every key still moves at most ``k`` rows per task.
+    """
+    check_limit(k)
+    per_key = keyed(lines, line_col).groupBy("key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+    by_volume = Window.partitionBy("prefix_no").orderBy(F.col("n_lines").desc(), "key")
+    return (prefix_join(per_key, "key", prefixes)
+            .withColumn("rank", F.row_number().over(by_volume))
+            .filter(F.col("rank") <= k)
+            .select("prefix_no", F.col("rank").cast("int").alias("rank"), "key", "n_lines"))
+
+
 def autocomplete_many(lines: DataFrame, prefixes: DataFrame,
                       line_col: str = "line") -> DataFrame:
     """Per prefix, its sorted distinct completions: ``prefix_no, rank, key``."""

@@ -65,6 +65,22 @@ def first_matches_many(spark: SparkSession, tables_dir: str,
                                 search_prefixes(spark, tables_dir), limit)
 
 
+# DuckDB check: the five keys with the most lines under every prefix.
+TOP_KEYS_MANY_SQL = render_sql(_KEYED + """,
+c AS (SELECT key, count(*)::BIGINT AS n_lines FROM k WHERE key IS NOT NULL GROUP BY key),
+r AS (SELECT p.prefix_no, c.key, c.n_lines,
+             row_number() OVER (PARTITION BY p.prefix_no ORDER BY c.n_lines DESC, c.key)::INT AS rank
+      FROM search_prefixes p JOIN c ON starts_with(c.key, p.prefix))
+SELECT prefix_no, rank, key, n_lines FROM r WHERE rank <= 5
+""")
+
+
+def prefix_top_keys(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """``prefix_no, rank, key, n_lines``: the busiest keys under every prefix."""
+    return B.top_keys_many(spread(log_lines(spark, tables_dir)),
+                           search_prefixes(spark, tables_dir), k)
+
+
 # DuckDB check: sorted distinct completions of every prefix.
 AUTOCOMPLETE_MANY_SQL = render_sql(_KEYED + """,
 d AS (SELECT DISTINCT key FROM k WHERE key IS NOT NULL)

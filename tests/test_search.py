@@ -152,3 +152,15 @@ def test_prefix_join_plans_a_hash_join(spark):
     plan = B.search_lines_many(df, pre)._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_top_keys_rank_by_volume_then_key(spark):
+    texts = [f"{TS} A.x", f"{TS} A.y", f"{TS} A.y", f"{TS} A.z", f"{TS} A.x",
+             f"{TS} B", "prose", f"{TS} A.w"]
+    df = lines_df(spark, texts)
+    pre = prefixes_df(spark, ["A", "", "C", None])
+    got = sorted(tuple(r) for r in B.top_keys_many(df, pre, 2).collect())
+    # A.x and A.y tie on two lines each; the smaller key ranks first.
+    assert got == [(1, 1, "A.x", 2), (1, 2, "A.y", 2), (2, 1, "A.x", 2), (2, 2, "A.y", 2)]
+    plan = B.top_keys_many(df, pre, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
