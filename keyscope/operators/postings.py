@@ -94,11 +94,33 @@ def posting_prefix_rollup(postings: DataFrame) -> DataFrame:
     """``prefix, depth, n_ids, is_key`` for every non-empty prefix of a key.
 
     ``n_ids`` counts each id once even when it sits under several keys that
-    share the prefix. The distinct count shuffles on ``(prefix, line_id)``,
-    so a prefix above a third of all ids still spreads over every task.
+    share the prefix. Expanding every pair into its prefixes would multiply
+    the postings by the key length, so ids are split first by a per-id
+    ``min(key)``, ``max(key)`` aggregate, which combines map-side however
+    many keys one id has:
+
+    * an id under one key counts once under each prefix of that key, so
+      these ids are counted per key and only the distinct keys are expanded;
+    * only the pairs of ids under several keys are expanded, and their
+      distinct ``(prefix, line_id)`` are counted.
     """
     pairs = distinct_pairs(postings).filter(F.length("key") > 0)
-    return (key_prefixes(pairs, ("line_id",))
-            .groupBy("prefix", "depth")
-            .agg(F.count_distinct("line_id").cast("bigint").alias("n_ids"),
-                 F.bool_or(F.col("depth") == F.length("key")).alias("is_key")))
+    per_id = pairs.groupBy("line_id").agg(F.min("key").alias("_kmin"),
+                                          F.max("key").alias("_kmax"))
+    single = (per_id.filter(F.col("_kmin") == F.col("_kmax"))
+              .groupBy(F.col("_kmin").alias("key"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    shared_ids = per_id.filter(F.col("_kmin") != F.col("_kmax")).select("line_id")
+    shared = pairs.join(shared_ids, "line_id", "left_semi")
+    from_single = (key_prefixes(single, ("_n",))
+                   .groupBy("prefix", "depth").agg(F.sum("_n").alias("_n")))
+    from_shared = (key_prefixes(shared, ("line_id",))
+                   .select("prefix", "depth", "line_id").distinct()
+                   .groupBy("prefix", "depth").agg(F.count(F.lit(1)).alias("_n")))
+    keys = pairs.select("key").distinct()
+    is_key = key_prefixes(keys).groupBy("prefix", "depth").agg(
+        F.bool_or(F.col("depth") == F.length("key")).alias("is_key"))
+    counts = (from_single.unionByName(from_shared)
+              .groupBy("prefix", "depth").agg(F.sum("_n").cast("bigint").alias("n_ids")))
+    return counts.join(is_key, ["prefix", "depth"]).select(
+        "prefix", "depth", "n_ids", "is_key")
