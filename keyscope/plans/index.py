@@ -39,9 +39,14 @@ def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
     return _numbered_keyed_lines(lines)[0]
 
 
-def _numbered_keyed_lines(lines: DataFrame) -> tuple[DataFrame, int]:
+def _numbered_keyed_lines(lines: DataFrame,
+                          prefix: str | None = None) -> tuple[DataFrame, int]:
     """The keyed, numbered lines, and how many non-blank lines were numbered.
 
+    With a ``prefix``, only lines whose key starts with it are returned, and
+    only they keep their text through the numbering shuffle; every other
+    line still takes up its number but travels as a bare id.
+
     Keys are extracted in the scan stage, before the numbering shuffle, so
     the key regex runs once per line however many passes follow. Key and
     kept text share one projection, where the regex is evaluated once per
@@ -51,9 +56,10 @@ def _numbered_keyed_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """
     kept = spread(lines.select("line_id", "line")).filter(~C.is_blank("line"))
     key = C.extract_key("line")
+    wanted = key.isNotNull() if prefix is None else C.starts_with(key, prefix)
     slim = kept.select(
-        "line_id", key.alias("key"),
-        F.when(key.isNotNull(), C.strip_trailing_whitespace("line")).alias("line"))
+        "line_id", F.when(wanted, key).alias("key"),
+        F.when(wanted, C.strip_trailing_whitespace("line")).alias("line"))
     numbered, n_non_blank = number_in_order(slim, "line_id", "line_no",
                                             cut_from=lines.select("line_id"))
     keyed = keyed_only(numbered).select(
@@ -233,7 +239,13 @@ def search_log_file(spark: SparkSession, tables_dir: str,
     from keyscope.operators.search import check_limit
 
     check_limit(limit)
-    matches = prefix_filter(numbered_keyed_lines(log_lines(spark, tables_dir)), prefix)
+    if prefix is not None and not isinstance(prefix, str):
+        raise TypeError("prefix must be a string or None")
+    lines = log_lines(spark, tables_dir)
+    if prefix is None:
+        matches = numbered_keyed_lines(lines).limit(0)
+    else:
+        matches = _numbered_keyed_lines(lines, prefix)[0]
     return first_rows(matches, limit, "line_no", ["line_no", "line"])
 
 

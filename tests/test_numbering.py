@@ -114,3 +114,23 @@ def test_workload_from_saved_index_matches_a_brute_force_answer(spark, scratch):
         else:
             want.append((no, 0, None, None, None, 0, 0))
     assert got == sorted(want, key=lambda r: r[:2])
+
+
+def test_search_log_file_numbers_every_line_but_shows_only_matches(spark, scratch):
+    from model import is_blank, key_of, matches
+
+    ts = "2024-01-15 09:00:00.000"
+    texts = ["prose", f"{ts}  A.b  x  ", "  ", f"{ts}  B.c", f"{ts}  A.bc  y", f"{ts} ",
+             f"{ts}  A.b  x  "]
+    rows = [(10 + 3 * n, "f.log", n + 1, t) for n, t in enumerate(texts)]
+    folder = f"{scratch}/tables"
+    spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string") \
+        .write.parquet(f"{folder}/log_lines.parquet")
+    numbered = [(n, t.rstrip()) for n, t in enumerate(t for t in texts if not is_blank(t))]
+    for prefix, limit in [("A.b", 2), ("", 10), ("B", 1), ("Z", 3), (None, 3), ("A.b ", 5),
+                          ("A", 0)]:
+        got = sorted(tuple(r) for r in index.search_log_file(spark, folder, prefix, limit).collect())
+        hits = [(n, t) for n, t in numbered if matches(key_of(t), prefix)]
+        shown = [(r, n, t, len(hits), len(hits) - min(len(hits), limit))
+                 for r, (n, t) in enumerate(hits[:limit], 1)]
+        assert got == (shown or [(0, None, None, len(hits), len(hits))]), prefix
