@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyscope.operators.keyspace import key_prefixes, prefix_node_count
 from keyscope.operators.numbering import rank_within_groups
 from keyscope.operators.rows import side_by_side
+from keyscope.session import fits_broadcast
 
 
 def clean_postings(postings: DataFrame) -> DataFrame:
@@ -56,9 +57,20 @@ def fetch_lines(postings: DataFrame, lines: DataFrame, prefix: str | None,
 
 
 def new_pairs(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Pairs of ``batch`` that ``existing`` does not hold yet, once each."""
-    return distinct_pairs(batch).join(
-        existing.select("key", "line_id"), ["key", "line_id"], "left_anti")
+    """Pairs of ``batch`` that ``existing`` does not hold yet, once each.
+
+    A batch is usually small next to the stored index. When it passes the
+    size check, the stored pairs are semi-joined against the broadcast
+    batch, so the index is streamed once without a shuffle, and only the
+    few pairs found there are taken away from the batch. A batch too large
+    to broadcast is anti-joined against the index by a shuffle join.
+    """
+    pairs = distinct_pairs(batch)
+    stored = existing.select("key", "line_id")
+    if not fits_broadcast(pairs, ("key",)):
+        return pairs.join(stored, ["key", "line_id"], "left_anti")
+    held = stored.join(F.broadcast(pairs), ["key", "line_id"], "left_semi")
+    return pairs.join(held, ["key", "line_id"], "left_anti")
 
 
 def add_postings(existing: DataFrame, batch: DataFrame) -> DataFrame:
