@@ -10,8 +10,9 @@ fine digits and drops every suffix that is alone in its group:
    so a whole run of suffixes is one row.
 2. The second digit is the text that all windows of the run cover together. A
    run whose text occurs earlier is repeated as a whole.
-3. Only runs that share a gram but not their text are cut into single windows,
-   whose digit is the window itself.
+3. Only runs that share a gram but not their text are compared window by window.
+   Their texts are brought together by gram; where too many share one gram, the
+   windows themselves are the digit.
 
 Each task first keeps the earliest of equal runs among its own rows and marks
 the others as repeats, so a passage that very many documents share reaches the
@@ -20,8 +21,7 @@ shuffle about once per task.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,11 @@ GRAM = 16
 _PIECE_BITS = 18
 _PLACE = np.uint64((1 << (_PIECE_BITS + 1)) - 1)
 
-_DIGITS = "digit long, rest long, id long, start int, n int, repeated boolean"
+# Runs of one gram that one task compares; its memory holds their windows.
+CROWD = 10_000
+
+_RUNS = "digit long, rest long, id long, start int, n int, repeated boolean"
+_TEXTS = "digit long, id long, start int, content binary"
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -74,108 +78,139 @@ def window_runs(data: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield hashes[smallest[starts].astype(np.int64)].view(np.int64), starts + begin, sizes
 
 
-def _marked_rows(digit: np.ndarray, rest: np.ndarray, doc: np.ndarray,
-                 start: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    """``_DIGITS`` rows, marked where an equal row of the same batch is earlier.
+def _batch_runs(window: int, ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
+    """All runs of a batch of texts, in order, with the hash of their text."""
+    parts = []
+    for doc, text in zip(ids, texts):
+        data = text.encode("utf-8")
+        for grams, starts, sizes in window_runs(data, window):
+            ends = (starts + sizes + window - 1).tolist()
+            rests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)]
+            parts.append((grams, np.array(rests, np.uint64).view(np.int64),
+                          np.full(len(grams), doc), starts, sizes))
+    columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 5
+    return pd.DataFrame(dict(zip(("digit", "rest", "id", "start", "n"), columns)))
 
-    Marked rows need no comparison any more, so each gets a digit of its own
-    that spreads them over the shuffle, and neighbours become one row.
-    """
-    order = np.lexsort((start, doc, rest, digit))
-    digit, rest, doc, start, n = (x[order] for x in (digit, rest, doc, start, n))
-    fresh = np.r_[True, (digit[1:] != digit[:-1]) | (rest[1:] != rest[:-1])]
-    first = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
-    later = (doc != doc[first]) | (start != start[first])
-    kept = pd.DataFrame({"digit": digit, "rest": rest, "id": doc, "start": start, "n": n,
-                         "repeated": False})[~later]
-    doc, start, n = doc[later], start[later], n[later]
-    order = np.lexsort((start, doc))
-    doc, start, n = doc[order], start[order], n[order]
-    heads = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != (start + n)[:-1])]
-                           [:len(doc)])
-    if not len(heads):
-        return kept
-    doc, start, n = doc[heads], start[heads], np.add.reduceat(n, heads)
-    return pd.concat([kept, pd.DataFrame({
-        "digit": doc * 1_000_003 + start, "rest": 0, "id": doc, "start": start, "n": n,
-        "repeated": True})])
-
-
-def _digits_of(rows_of: Callable[[pd.DataFrame], Iterator[tuple]]):
-    """A function for ``mapInPandas`` that makes ``_DIGITS`` rows of texts.
-
-    ``rows_of`` yields an id and arrays of digits, rests, starts and sizes.
+
+def _find_runs(window: int):
+    """A function for ``mapInPandas`` from texts to ``_RUNS``.
+
+    A run that has an equal, earlier one in the same batch is marked. It needs
+    no comparison any more, so it gets a digit of its own that spreads such rows
+    over the shuffle, and neighbours become one row.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, *parts = zip(*rows_of(batch)) if len(batch) else ((),)
-            if ids:
-                digit, rest, start, n = map(np.concatenate, parts)
-                doc = np.repeat(np.array(ids, np.int64), [len(x) for x in parts[0]])
-                yield _marked_rows(digit, rest, doc, start, n)
+            runs = _batch_runs(window, batch["id"], batch["text"])
+            digit, rest, doc, start = (runs[c].to_numpy() for c in ("digit", "rest", "id", "start"))
+            order = np.lexsort((start, doc, rest, digit))
+            fresh = np.ones(len(runs), bool)
+            fresh[1:] = ((np.diff(digit[order]) != 0) | (np.diff(rest[order]) != 0))
+            first = np.empty(len(runs), np.int64)
+            first[order] = order[np.maximum.accumulate(np.where(fresh, np.arange(len(runs)), 0))]
+            later = (doc != doc[first]) | (start != start[first])
+            yield runs[~later].assign(repeated=False)
+            marked = runs[later]
+            ends = (marked["start"] + marked["n"]).shift()
+            apart = (marked["id"] != marked["id"].shift()) | (marked["start"] != ends)
+            joined = marked.groupby(apart.cumsum().to_numpy()).agg(
+                {"digit": "first", "rest": "first", "id": "first", "start": "first", "n": "sum"})
+            joined["digit"] = joined["id"] * 1_000_003 + joined["start"]
+            yield joined.assign(repeated=True)
 
     return run
 
 
-def _run_rows(window: int):
-    """Rows of the first two digits: one per run of windows."""
-    def rows_of(batch: pd.DataFrame) -> Iterator[tuple]:
-        for doc, text in zip(batch["id"], batch["text"]):
-            data = text.encode("utf-8")
-            for grams, starts, sizes in window_runs(data, window):
-                ends = (starts + sizes + window - 1).tolist()
-                texts = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)]
-                yield doc, grams, np.array(texts, np.uint64).view(np.int64), starts, sizes
-
-    return _digits_of(rows_of)
-
-
-def _window_rows(window: int):
-    """Rows of the last digit: one per window of the given runs."""
-    def rows_of(batch: pd.DataFrame) -> Iterator[tuple]:
-        for doc, text, starts, sizes in zip(*(batch[c] for c in ("id", "text", "starts", "sizes"))):
-            data = text.encode("utf-8")
-            places = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, sizes)])
-            digests = b"".join(xxhash.xxh3_128_digest(data[p:p + window]) for p in places.tolist())
-            halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-            yield doc, halves[:, 0], halves[:, 1], places, np.ones_like(places)
-
-    return _digits_of(rows_of)
-
+def _compare_runs(runs: DataFrame) -> DataFrame:
+    """Runs that are repeated, and first ones whose gram has other runs, too.
 
-def _compare(digits: DataFrame) -> DataFrame:
-    """``digits`` with ``repeated`` settled and ``mixed``: whether the digit has
-    other rests, too."""
+    ``crowded`` says that the gram has too many runs for one task.
+    """
     group = Window.partitionBy("digit", "repeated")
     equal = Window.partitionBy("digit", "repeated", "rest").orderBy("id", "start")
     first = F.first(F.struct("id", "start")).over(equal)
-    return (digits.withColumn("first", first)
+    return (runs.withColumn("first", first)
             .withColumn("mixed", F.min("rest").over(group) != F.max("rest").over(group))
-            .select("id", "start", "n", "mixed",
-                    (F.col("repeated") | (F.struct("id", "start") > F.col("first"))).alias("repeated")))
+            .withColumn("crowded", F.count(F.lit(1)).over(group) > CROWD)
+            .select("digit", "id", "start", "n", "mixed", "crowded",
+                    (F.col("repeated") | (F.struct("id", "start") > F.col("first"))).alias("repeated"))
+            .where("repeated or mixed"))
+
+
+def _cut_texts(window: int):
+    """A function for ``mapInPandas`` from texts with unsure runs to ``_TEXTS``."""
+    def rows(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
+        for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+            if runs is None:
+                continue
+            data = text.encode("utf-8")
+            for run in runs:
+                start, end = run["start"], run["start"] + run["n"] + window - 1
+                if not run["crowded"]:
+                    yield run["digit"], doc, start, data[start:end]
+                    continue
+                for at in range(start, start + run["n"]):
+                    content = data[at:at + window]
+                    digit = xxhash.xxh3_64_intdigest(content) - (1 << 63)
+                    yield digit, doc, at, content
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(rows(batch), columns=["digit", "id", "start", "content"])
+
+    return run
 
 
-def _per_document(marks: DataFrame) -> DataFrame:
-    """Marks gathered per document; a document never has more than bytes."""
-    return (marks.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
-            .select("id", F.col("marks.start").alias("starts"), F.col("marks.n").alias("sizes")))
+def _compare_windows(window: int):
+    """A function for ``mapInPandas`` from sorted ``_TEXTS`` to repeated windows.
+
+    Rows come by digit, then place, so a window that was seen is earlier. Only
+    the windows of one digit are remembered.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digit, place, seen = None, None, set()
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                if row.digit != digit:
+                    digit, place, seen = row.digit, None, set()
+                if (row.id, row.start) == place:
+                    continue
+                place, since = (row.id, row.start), None
+                for at in range(len(row.content) - window + 1):
+                    content = row.content[at:at + window]
+                    if content not in seen:
+                        seen.add(content)
+                        if since is not None:
+                            found.append((row.id, row.start + since, at - since))
+                            since = None
+                    elif since is None:
+                        since = at
+                if since is not None:
+                    found.append((row.id, row.start + since,
+                                  len(row.content) - window + 1 - since))
+            yield pd.DataFrame(found, columns=["id", "start", "n"])
+
+    return run
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(id, start, n)``: runs of ``n`` windows that also start earlier.
 
-    ``docs`` has a numeric ``id`` and a ``text``, neither of them null. Earlier
-    means a smaller id, or an earlier start in the same document.
+    ``texts`` has a numeric ``id`` and a ``text``; rows with a null are passed
+    over. Earlier means a smaller id, or an earlier start in the same document.
     """
     if window < GRAM:
         raise ValueError(f"a window needs {GRAM} bytes or more")
-    long_enough = docs.where(F.octet_length("text") >= window)
-    runs = (_compare(long_enough.mapInPandas(_run_rows(window), _DIGITS))
-            .where("repeated or mixed").checkpoint())
-    unsure = _per_document(runs.where("not repeated"))
-    windows = _compare(long_enough.join(unsure, "id").mapInPandas(_window_rows(window), _DIGITS))
-    return (runs.where("repeated").select("id", "start", "n")
-            .union(windows.where("repeated").select("id", "start", "n")))
+    whole = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= window))
+    runs = _compare_runs(whole.mapInPandas(_find_runs(window), _RUNS)).checkpoint()
+    unsure = (runs.where("not repeated").groupBy("id")
+              .agg(F.collect_list(F.struct("digit", "start", "n", "crowded")).alias("runs")))
+    # A left join, so that this and the final join share one shuffle of texts.
+    windows = (texts.join(unsure, "id", "left").mapInPandas(_cut_texts(window), _TEXTS)
+               .repartition("digit").sortWithinPartitions("digit", "id", "start")
+               .mapInPandas(_compare_windows(window), "id long, start int, n int"))
+    return runs.where("repeated").select("id", "start", "n").union(windows)
 
 
 def cut_windows(text: str | None, starts: np.ndarray | None, sizes: np.ndarray | None,
@@ -205,7 +240,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = _per_document(repeated_windows(texts.where("id is not null and text is not null"), window))
+    marks = (repeated_windows(texts, window)
+             .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+             .select("id", F.col("marks.start").alias("starts"), F.col("marks.n").alias("sizes")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(text: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
