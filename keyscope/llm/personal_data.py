@@ -226,7 +226,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     known = F.array(*[F.lit(p) for p in accepted]).cast("array<int>")
     strict = F.filter("spans", lambda s: s["strict"])
     kept = F.filter("spans", lambda s: s["strict"] | F.array_contains(known, s["pattern"]))
-    counts = [F.size(F.filter(strict, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform(strict, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
     return found.select("id", _written(kept).alias("spans"),
                         _written(strict).alias("strict_spans"), *counts)
