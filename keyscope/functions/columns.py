@@ -37,7 +37,7 @@ def is_blank(line: Column | str) -> Column:
 
 def strip_trailing_whitespace(line: Column | str) -> Column:
     """Remove the trailing whitespace run; leading whitespace stays."""
-    return F.regexp_replace(_col(line), P.TRAILING_WS_PATTERN, "")
+    return F.rtrim(_col(line), F.lit(P.WHITESPACE_CHARS))
 
 
 def starts_with(text: Column | str, prefix: Column | str | None) -> Column:
@@ -124,10 +124,13 @@ def render_line(ts: Column | str, key: Column | str,
     spaces, the message. Null key or message render as empty text.
     """
     key = F.coalesce(_col(key), F.lit(""))
+    # The text of a timestamp without a zone is the same in every session.
+    seconds = F.substring_index(_col(ts).cast("string"), ".", 1)
+    digits = F.substring(_col(ts).cast("string"), F.length(seconds) + 2, F.lit(3))
     padded = F.rpad(key, F.greatest(F.lit(35), F.length(key)), " ")
     return F.concat_ws(
         "  ",
-        F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSS"),
+        F.concat(seconds, F.lit("."), F.rpad(digits, 3, "0")),
         padded,
         F.coalesce(_col(message), F.lit("")),
     )

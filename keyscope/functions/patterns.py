@@ -51,14 +51,6 @@ LEADING_WS_PATTERN = "^" + WS + "+"
 BRACKET_TAG_PATTERN = r"^[^\[]*\[([^\]]*)\]"
 
 
-def leading_whitespace(text: str) -> str:
-    """Return the leading whitespace run of ``text``."""
-    end = 0
-    while end < len(text) and text[end] in WHITESPACE_CHARS:
-        end += 1
-    return text[:end]
-
-
 def regex_literal(text: str) -> str:
     """Escape ``text`` so a JVM or RE2 pattern matches it literally.
 

@@ -197,7 +197,7 @@ def scan_split(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def _scan_side(lines: DataFrame, prefixes: DataFrame,
                line_col: str) -> DataFrame:
-    """Scan matches of every prefix: ``prefix_no, line_id, <line_col>``.
+    """Scan matches of every prefix: ``prefix_no, prefix, line_id, <line_col>``.
 
     Each line is split once into the whitespace run after its header (the
     gap) and the text after it (the rest). A prefix is split the same way;
@@ -209,61 +209,20 @@ def _scan_side(lines: DataFrame, prefixes: DataFrame,
     work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"),
                            body.alias("_body"))
     pairs = prefix_join(split, "_rest", work, prefix_col="_body",
-                        prefix_keep=("prefix_no", "_lead", "_body"))
+                        prefix_keep=("prefix_no", "prefix", "_lead", "_body"))
     ok = C.scan_match_columns(F.col("_gap"), F.col("_rest"), F.col("_lead"),
                               F.col("_body"))
-    return pairs.filter(ok).select("prefix_no", "line_id", line_col)
-
-
-def _length_bands(lengths: list[int]) -> dict[int, list[int]]:
-    """Group prefix lengths by the smallest power of two at or above each."""
-    bands: dict[int, list[int]] = {}
-    for n in lengths:
-        width = 1 << max(n - 1, 0).bit_length() if n else 0
-        bands.setdefault(width, []).append(n)
-    return bands
+    return pairs.filter(ok).select("prefix_no", "prefix", "line_id", line_col)
 
 
 def scan_counts(lines: DataFrame, prefixes: DataFrame,
                 line_col: str = "line") -> DataFrame:
     """``prefix_no, n_scan``: scan matches per prefix; prefixes without any left out.
 
-    Each line is cut into ``(whitespace gap, leading text)`` pieces, one per
-    band of prefix lengths (1, 2, 3-4, 5-8, ...), and the pieces are counted
-    map-side. Lines share their first few dozen characters (timestamp gap,
-    key, padding), so only distinct pieces are expanded to every prefix
-    length of their band and joined to the workload; line text never leaves
-    its task.
+    Matches are counted where the lines are read, so no text is shuffled.
     """
-    split = scan_split(lines, line_col).select("_gap", "_rest")
-    lead, body = C.split_prefix("prefix")
-    work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"),
-                           body.alias("_body"))
-    bands = _length_bands(prefix_lengths(work, "_body") or [0])
-    rest = F.col("_rest")
-    band_of = F.array(*[
-        F.struct(F.lit(width).alias("width"), F.lit(min(ns)).alias("shortest"),
-                 F.array(*[F.lit(n) for n in sorted(ns)]).alias("lengths"))
-        for width, ns in sorted(bands.items())])
-    fitting = F.filter(band_of, lambda b: b["shortest"] <= F.length(rest))
-    pieces = (split.select("_gap", F.explode(fitting).alias("_band"), "_rest")
-              .groupBy("_gap", F.col("_band.lengths").alias("_lengths"),
-                       F.substring(rest, 1, F.col("_band.width")).alias("_head"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    head = F.col("_head")
-    expanded = (pieces
-                .withColumn("_plen", F.explode(F.filter(
-                    "_lengths", lambda n: n <= F.length(head))))
-                .select("_gap", "_n", "_plen",
-                        F.substring(head, 1, F.col("_plen")).alias("_phead")))
-    side = maybe_broadcast(
-        work.filter(F.col("_body").isNotNull())
-        .select("prefix_no", "_lead", F.length("_body").alias("_plen"),
-                F.col("_body").alias("_phead")), ("_phead",))
-    ok = C.scan_match_columns(F.col("_gap"), F.col("_phead"), F.col("_lead"),
-                              F.col("_phead"))
-    return (expanded.join(side, ["_plen", "_phead"]).filter(ok)
-            .groupBy("prefix_no").agg(F.sum("_n").alias("n_scan")))
+    return (_scan_side(lines, prefixes, line_col)
+            .groupBy("prefix_no").agg(F.count(F.lit(1)).alias("n_scan")))
 
 
 def reconcile_index(lines: DataFrame, prefixes: DataFrame,
@@ -288,29 +247,11 @@ def index_scan_diff(lines: DataFrame, prefixes: DataFrame,
                     line_col: str = "line") -> DataFrame:
     """Lines found by exactly one of index and scan, per prefix.
 
-    Columns: ``prefix_no, line_id, line, side`` with side 'index' or 'scan'.
-    Both sides are reduced to tagged ``(prefix_no, line_id)`` pairs, without
-    the line text, and grouped; a pair seen by one side only is a
-    difference. The differences (few, when index and scan mostly agree) are
-    checkpointed and only then joined back to their lines, broadcast when
-    the size check passes, so the line text never crosses a shuffle once
-    per prefix.
+    Columns: ``prefix_no, line_id, line, side``. A key that starts with a
+    prefix is also text that does, so the index never finds more than the scan
+    and ``side`` is always 'scan'. One pass over the lines finds the scan's
+    matches and keeps those whose own key doesn't start with the prefix.
     """
-    index = (prefix_join(keyed(lines, line_col), "key", prefixes)
-             .select("prefix_no", "line_id", F.lit(1).alias("_i")))
-    scan = _scan_side(lines, prefixes, line_col).select(
-        "prefix_no", "line_id", F.lit(2).alias("_i"))
-    checkpoint_dir(lines.sparkSession)
-    diff = (index.unionByName(scan)
-            .groupBy("prefix_no", "line_id").agg(F.sum("_i").alias("_s"))
-            .filter(F.col("_s") != 3)
-            .checkpoint(eager=True))
-    text = lines.select("line_id", line_col)
-    return (text.join(maybe_broadcast(diff), "line_id")
-            .select("prefix_no", "line_id", line_col,
-                    F.when(F.col("_s") == 1, "index").otherwise("scan").alias("side")))
-
-
-def broadcastable(df: DataFrame, text_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Re-export of the size-checked broadcast for callers of this module."""
-    return maybe_broadcast(df, text_cols)
+    indexed = F.coalesce(C.starts_with(C.extract_key(line_col), F.col("prefix")), F.lit(False))
+    return (_scan_side(lines, prefixes, line_col).where(~indexed)
+            .select("prefix_no", "line_id", line_col, F.lit("scan").alias("side")))

@@ -31,26 +31,25 @@ def extract_keys(lines: DataFrame, line_col: str = "line",
     return raw.withColumn(key_col, F.nullif(F.col("_key_raw"), F.lit(""))).drop("_key_raw")
 
 
-def extract_keys_with(lines: DataFrame, rule: KeyRule | Callable[[str], str | None],
-                      line_col: str = "line", key_col: str = "key") -> DataFrame:
+def extract_keys_with(lines: DataFrame, rule: KeyRule, line_col: str = "line",
+                      key_col: str = "key") -> DataFrame:
     """Add a key made by a caller's rule instead of the timestamp rule.
 
-    ``rule`` is preferably a function from Column to Column, which stays on
-    the JVM. A plain Python function of one string runs as an Arrow-batched
-    UDF. Either way an empty result becomes null, so the line is unkeyed.
-    Errors raised by the rule propagate.
+    ``rule`` goes from Column to Column, so it stays on the JVM. An empty
+    result becomes null, so the line is unkeyed.
     """
-    probe = F.col(line_col)
-    try:
-        expr = rule(probe)
-    except Exception:
-        expr = None
-    if not isinstance(expr, Column):
-        expr = F.udf(rule, "string", useArrow=True)(probe)
-    raw = with_computed_once(lines, "_key_raw", expr)
+    raw = with_computed_once(lines, "_key_raw", rule(F.col(line_col)))
     return raw.withColumn(key_col, F.nullif(F.col("_key_raw"), F.lit(""))).drop("_key_raw")
 
 
+def python_key_rule(function: Callable[[str], str | None]) -> KeyRule:
+    """A key rule from a plain Python function of one line.
+
+    It runs as an Arrow-batched UDF; errors that it raises propagate.
+    """
+    return F.udf(function, "string", useArrow=True)
+
+
 def keyed_only(keyed: DataFrame, key_col: str = "key") -> DataFrame:
     """Drop rows whose key is null or empty; ids are left untouched."""
     return keyed.filter(F.length(key_col) > 0)

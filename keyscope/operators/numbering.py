@@ -37,21 +37,25 @@ _PART_BITS = 33
 # (200,000 pieces for a trillion rows).
 ROWS_PER_PIECE = 5_000_000
 
+# Ids the driver looks at to cut the pieces, on average.
+CUT_SAMPLE = 200_000
+
 
 def _cut_points(df: DataFrame, order_col: str, n_rows: int) -> list[float]:
-    """Strictly increasing cut points splitting ``order_col`` into pieces."""
+    """Strictly increasing cut points splitting ``order_col`` into pieces.
+
+    They come from a sample of bounded size and only set how even the pieces
+    are.
+    """
     spark = df.sparkSession
     parallelism = max(spark.sparkContext.defaultParallelism,
                       int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_pieces = max(2 * parallelism, math.ceil(n_rows / ROWS_PER_PIECE))
-    n_pieces = min(n_pieces, max(1, n_rows))
-    if n_pieces <= 1:
-        return []
-    probabilities = [i / n_pieces for i in range(1, n_pieces)]
-    # Each cut may sit a quarter of a piece off its target rank, so a piece
-    # holds between a half and one and a half times its share of rows.
-    error = 0.25 / n_pieces
-    return sorted(set(df.approxQuantile(order_col, probabilities, error)))
+    n_pieces = min(n_pieces, max(1, n_rows), CUT_SAMPLE // 20)
+    share = min(1.0, CUT_SAMPLE / max(1, n_rows))
+    sample = sorted(r[0] for r in df.select(order_col).sample(share, 0).collect())
+    return sorted({float(sample[i * len(sample) // n_pieces])
+                   for i in range(1, n_pieces)}) if sample else []
 
 
 def number_in_order(df: DataFrame, order_col: str, out_col: str = "row_no",
@@ -61,7 +65,7 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str = "row_no",
 
     ``order_col`` must be numeric, never null and unique. Returns the
     numbered rows and how many there are. Three small jobs run while
-    planning: a count and a quantile sketch over ``order_col`` of
+    planning: a count and a sample of ``order_col`` of
     ``cut_from`` (default ``df``), and the per-piece counts of ``df``; the
     numbered rows are then one shuffle by piece. The cut points only set how
     evenly the rows spread over pieces, never the numbers, so ``cut_from``
@@ -127,12 +131,3 @@ def rank_within_groups(df: DataFrame, order_cols: list[str | Column],
     rank = F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(start)
     return joined.withColumn(rank_col, rank).drop(
         "_rid", "_part", "_first", "_offset")
-
-
-def number_lines(lines: DataFrame, order_col: str = "line_id",
-                 out_col: str = "line_no") -> DataFrame:
-    """Number rows 0, 1, 2, ... without gaps in ``order_col`` order.
-
-    ``order_col`` is a unique, non-null numeric id such as ``line_id``.
-    """
-    return number_in_order(lines, order_col, out_col, start=0)[0]

@@ -78,12 +78,6 @@ def add_postings(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return existing.select("key", "line_id").unionByName(new_pairs(existing, batch))
 
 
-def first_batches(postings: DataFrame) -> DataFrame:
-    """``key, line_id, first_batch``: each pair with the first batch holding it."""
-    return (clean_postings(postings).groupBy("key", "line_id")
-            .agg(F.min("batch_no").cast("int").alias("first_batch")))
-
-
 def list_posting_keys(postings: DataFrame) -> DataFrame:
     """``rank, key``: distinct posted keys, '' included, in code-point order."""
     keys = clean_postings(postings).select("key").distinct()

@@ -18,6 +18,8 @@ tables again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from keyscope.functions import columns as C
 from keyscope.functions.patterns import render_sql
 from keyscope.operators import batch as B
 from keyscope.operators import keyspace as KS
-from keyscope.operators.keys import extract_keys, keyed_only
+from keyscope.operators.keys import KeyRule, extract_keys, keyed_only
 from keyscope.operators.numbering import number_in_order
 from keyscope.operators.rows import side_by_side
 from keyscope.operators.search import first_rows, prefix_filter
@@ -34,13 +36,18 @@ from keyscope.sources import published
 from keyscope.sources.tables import log_lines, search_prefixes
 
 
+# Lines that one file of an index holds at most, on average.
+LINES_PER_FILE = 2_000_000
+
+
 def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
     """``line_no, line_id, key, line`` for the keyed, non-blank lines."""
     return _numbered_keyed_lines(lines)[0]
 
 
 def _numbered_keyed_lines(lines: DataFrame,
-                          prefix: str | None = None) -> tuple[DataFrame, int]:
+                          prefix: str | None = None,
+                          key_rule: KeyRule = C.extract_key) -> tuple[DataFrame, int]:
     """The keyed, numbered lines, and how many non-blank lines were numbered.
 
     With a ``prefix``, only lines whose key starts with it are returned, and
@@ -55,7 +62,7 @@ def _numbered_keyed_lines(lines: DataFrame,
     spread over all cores, so the regex work is shared even then.
     """
     kept = spread(lines.select("line_id", "line")).filter(~C.is_blank("line"))
-    key = C.extract_key("line")
+    key = F.nullif(key_rule(F.col("line")), F.lit(""))
     wanted = key.isNotNull() if prefix is None else C.starts_with(key, prefix)
     slim = kept.select(
         "line_id", F.when(wanted, key).alias("key"),
@@ -95,9 +102,12 @@ def index_statistics(lines: DataFrame) -> DataFrame:
     return statistics_from_keys(per_key)
 
 
-def build_index(lines: DataFrame, location: str) -> str:
+def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key) -> str:
     """Index ``lines`` at ``location``, replacing its current index.
 
+    ``key_rule`` makes the key of a line's text; by default it is the token
+    after the timestamp. Searches read the saved keys and need no rule.
+
     The numbering shuffles the lines by piece before any key is extracted,
     so even an input of few splits is keyed by every core.
 
@@ -105,8 +115,10 @@ def build_index(lines: DataFrame, location: str) -> str:
     """
     spark = lines.sparkSession
     gen = published.new_generation()
-    keyed, n_non_blank = _numbered_keyed_lines(lines)
-    (keyed.repartitionByRange("key", "line_no")
+    keyed, n_non_blank = _numbered_keyed_lines(lines, key_rule=key_rule)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                math.ceil(n_non_blank / LINES_PER_FILE))
+    (keyed.repartitionByRange(parts, "key", "line_no")
      .sortWithinPartitions("key", "line_no")
      .write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "lines")))

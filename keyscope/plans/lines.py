@@ -184,8 +184,8 @@ def extract_keys_with(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("page_id").alias("line_id"), F.col("url").alias("line"))
 
     def host_and_path(url):
-        return F.concat(F.parse_url(url, F.lit("HOST")),
-                        F.coalesce(F.parse_url(url, F.lit("PATH")), F.lit("")))
+        return F.concat(F.try_parse_url(url, F.lit("HOST")),
+                        F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")))
 
     keyed = K.extract_keys_with(pages, host_and_path)
     return K.keyed_only(keyed).select("line_id", "key", "line")

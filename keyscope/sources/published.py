@@ -36,13 +36,14 @@ def generation_path(location: str, generation: str, table: str | None = None) ->
 def commit(spark: SparkSession, location: str, generation: str) -> None:
     """Make ``generation`` the current content of ``location``.
 
-    The marker is a one-line text output in its own folder, named by the
-    generation; the output committer moves its single file into place at
+    The marker is a one-line text output in its own folder, named by the time
+    of the commit and the generation, so the last commit wins whenever its
+    build began; the output committer moves its single file into place at
     the end, so a marker is either absent or whole.
     """
     marker = spark.createDataFrame([(generation,)], "value string")
     (marker.coalesce(1).write.mode("errorifexists")
-     .text(f"{location.rstrip('/')}/{COMMITS}/{generation}"))
+     .text(f"{location.rstrip('/')}/{COMMITS}/{new_generation()}={generation}"))
 
 
 def latest_generation(spark: SparkSession, location: str) -> str:
@@ -59,7 +60,7 @@ def latest_generation(spark: SparkSession, location: str) -> str:
     found = [f.rstrip("/").rsplit("/", 2)[-2] for f in files]
     if not found:
         raise FileNotFoundError(f"no committed output at {location}")
-    return max(found)
+    return max(found).partition("=")[2]
 
 
 def read_current(spark: SparkSession, location: str, table: str) -> DataFrame:

@@ -98,7 +98,8 @@ def write_log_text(df: DataFrame, location: str, order_cols: list[str],
     files in name order hold the lines in order. The text goes to a new
     generation folder below ``location``, which is then committed as the
     current output; earlier output is superseded, not deleted. Line and byte
-    counts are observed in the same job as the write.
+    counts are observed in the same job as the write and saved beside the text
+    as the table ``report``.
     """
     spark = df.sparkSession
     gen = published.new_generation()
@@ -110,9 +111,11 @@ def write_log_text(df: DataFrame, location: str, order_cols: list[str],
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.sum(F.octet_length(line_col) + 1), F.lit(0)).alias("n_bytes"))
     observed.write.mode("errorifexists").text(path)
+    report = WriteReport(int(obs.get["n_lines"]), int(obs.get["n_bytes"]), path)
+    (spark.createDataFrame([(report.n_lines, report.n_bytes)], "n_lines bigint, n_bytes bigint")
+     .coalesce(1).write.parquet(published.generation_path(location, gen, "report")))
     published.commit(spark, location, gen)
-    got = obs.get
-    return WriteReport(int(got["n_lines"]), int(got["n_bytes"]), path)
+    return report
 
 
 def current_text_path(spark: SparkSession, location: str) -> str:

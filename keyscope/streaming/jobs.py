@@ -17,6 +17,7 @@ them again picks up only files that arrived since.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +43,17 @@ STREAM_PREFIX_COUNTS_SQL = (
     + batch_plans.SEARCH_MANY_SQL + ")")
 
 
-def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of ``folder`` matching ``glob``, as a stream of lines."""
+def read_line_stream(spark: SparkSession, path: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files at ``path``, a folder or a glob, as a stream of lines.
+
+    A batch takes four files for each core unless told otherwise, so a backlog
+    keeps the whole cluster busy.
+    """
+    files = files_per_batch or 4 * spark.sparkContext.defaultParallelism
     return (spark.readStream.schema(LOG_LINES_SCHEMA)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .option("maxFilesPerTrigger", files)
+            .parquet(path))
 
 
 def _append(rows: DataFrame, location: str) -> None:
@@ -75,10 +80,15 @@ def _counts(rows: DataFrame, location: str) -> None:
 
 def read_counts(spark: SparkSession, location: str, key_cols: list[str],
                 schema: str) -> DataFrame:
-    """Current counts of a count job: each key's row from its latest batch."""
+    """Current counts of a count job: each key's row from its latest batch.
+
+    A job that has not had a line yet has no table, which means no counts.
+    """
     try:
         rows = spark.read.parquet(f"{location}/table")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     # A replayed batch repeats its rows exactly, so any row of a key's
     # latest batch is the current one. The aggregate combines map-side, so a
@@ -118,7 +128,8 @@ def run_prefix_counts(stream: DataFrame, prefixes: DataFrame, location: str) ->
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_line_stream(spark, tables_dir, "log_lines.parquet")
+    # As a glob, the path may name one file or a folder of part files.
+    return read_line_stream(spark, f"{tables_dir.rstrip('/')}/log_lines.parquet*")
 
 
 def stream_index_lines(spark: SparkSession, tables_dir: str,

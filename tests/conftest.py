@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -12,9 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("log_lines", "log_records", "key_postings", "search_prefixes",
-          "key_taxonomy", "message_catalogue", "pages")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -51,17 +47,6 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
-def lines_df(spark, texts):
-    """A ``line_id, line`` table with ids 0, 1, 2, ... for ``texts``."""
-    return spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
-
-
-def prefixes_df(spark, prefixes):
-    """A ``prefix_no, prefix`` workload numbered from 1."""
-    return spark.createDataFrame([(i + 1, p) for i, p in enumerate(prefixes)],
-                                 "prefix_no int, prefix string")
-
-
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return str(data_root / "sf0.001")
@@ -70,30 +55,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return str(data_root / "sf0.01")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    """Spark rows as sortable tuples, nulls first."""
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()),
-                  key=lambda t: tuple((v is not None, v) for v in t))
-
-
-def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB over the Parquet tables registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name in TABLES:
-        path = Path(tables_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    got = con.execute(sql).fetchall()
-    con.close()
-    return sorted((tuple(_norm(v) for v in r) for r in got),
-                  key=lambda t: tuple((v is not None, v) for v in t))

@@ -17,7 +17,6 @@ from keyscope.operators import generate as G
 from keyscope.operators import keyspace as KS
 from keyscope.operators.batch import keyed
 from keyscope.plans import generate as plans
-from keyscope.sources.tables import log_lines
 
 LONG_LEAF = "a_rather_long_leaf_name_xx"  # makes a key of 40 characters
 
@@ -124,9 +123,9 @@ def test_benchmark_counts_agree_and_match_the_taxonomy(spark, sf001):
         assert _within(r.n_index, n, p), (r.prefix, r.n_index, n * p)
 
 
-def test_default_size_follows_the_log_table(spark, sf001):
-    n = log_lines(spark, sf001).count()
-    assert plans.generate_logs(spark, sf001).count() == n
+def test_default_number_of_lines(spark, sf001):
+    assert plans.generate_logs(spark, sf001).count() == 100_000
+    assert plans.generate_logs(spark, sf001, 7).count() == 7
 
 
 def test_sketch_estimates_are_close_to_exact_counts(spark, sf01):

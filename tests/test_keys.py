@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from table_checks import lines_df
 from keyscope.functions import columns as C
 from keyscope.operators import keys as K
 from model import key_of
@@ -102,7 +104,8 @@ def test_rule_as_python_function(spark):
                 return word[5:]
         return None
 
-    got = {r.line_id: r.key for r in K.extract_keys_with(lines_df(spark, texts), user).collect()}
+    got = {r.line_id: r.key for r in K.extract_keys_with(
+        lines_df(spark, texts), K.python_key_rule(user)).collect()}
     assert got == {0: "alice", 1: None, 2: None}
 
 
@@ -111,7 +114,21 @@ def test_rule_errors_propagate(spark):
         raise RuntimeError("made-up failure for the test")
 
     with pytest.raises(Exception, match="made-up failure"):
-        K.extract_keys_with(lines_df(spark, ["a"]), broken).collect()
+        K.extract_keys_with(lines_df(spark, ["a"]), K.python_key_rule(broken)).collect()
+
+
+def test_python_rules_slice_like_python(spark):
+    df = lines_df(spark, ["abcdefghijklmnop"])
+    for rule in (lambda s: s[5:10], lambda s: s[0]):
+        got = K.extract_keys_with(df, K.python_key_rule(rule)).first().key
+        assert got == rule("abcdefghijklmnop")
+
+
+def test_long_blank_runs_are_cleaned_in_linear_time(spark):
+    texts = ["a" + " " * 200_000 + "b \t"] * 20
+    start = time.monotonic()
+    assert {r.line for r in K.clean_lines(lines_df(spark, texts)).collect()} == {texts[0][:-2]}
+    assert time.monotonic() - start < 30
 
 
 def test_key_regex_runs_once_per_row(spark):

@@ -88,7 +88,7 @@ def test_rebuilt_index_replaces_the_old_one(spark, scratch):
 
 
 def test_workload_from_saved_index_matches_a_brute_force_answer(spark, scratch):
-    from conftest import prefixes_df
+    from table_checks import prefixes_df
     from model import is_blank, key_of, matches
 
     ts = "2024-01-15 09:00:00.000"

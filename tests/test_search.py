@@ -6,15 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import lines_df, prefixes_df
+from table_checks import lines_df, prefixes_df
 from keyscope.operators import batch as B
 from keyscope.operators import search as S
 from model import key_of, matches, scan_matches
 
 TS = "2025-03-02 10:11:12.000"
-KEYS = ["ERROR.database.connection", "ERROR.database.timeout", "WARN.memory.heap",
-        "INFO.api.request", "DEBUG.database.sql_query"]
-FIVE = [f"2024-01-15 09:00:0{i}.000  {k:<35}  message {i}" for i, k in enumerate(KEYS)]
+SHOP = [f"{TS} {key} {text}" for key, text in [
+    ("cart.add", "2 items"), ("cart.remove", "1 item"), ("cart", "opened"),
+    ("pay.card.declined", "cart.add"), ("Cart.add", "by phone"), ("stock", "")]]
 
 
 def ids(df):
@@ -22,18 +22,12 @@ def ids(df):
 
 
 @pytest.mark.parametrize("prefix,expected", [
-    ("ERROR", 2), ("ERROR.database", 2), ("ERROR.database.connection", 1),
-    ("WARN", 1), ("CRITICAL", 0), ("ERROR.db", 0), ("", 5), ("error", 0)])
-def test_five_lines(spark, prefix, expected):
-    df = lines_df(spark, FIVE)
-    assert len(ids(S.search_lines(df, prefix))) == expected
-    assert S.count_matches(df, prefix).first().n_matches == expected
-
-
-def test_scan_agrees_for_plain_prefixes(spark):
-    df = lines_df(spark, FIVE)
-    for p in ["ERROR", "ERROR.database", "WARN.memory", "INFO.api.request"]:
-        assert ids(S.scan_lines(df, p)) == ids(S.search_lines(df, p))
+    ("cart", [0, 1, 2]), ("cart.", [0, 1]), ("cart.add", [0]), ("C", [4]),
+    ("pay.card.declined.now", []), ("add", []), ("", [0, 1, 2, 3, 4, 5])])
+def test_prefixes_of_shop_events(spark, prefix, expected):
+    df = lines_df(spark, SHOP)
+    assert ids(S.search_lines(df, prefix)) == ids(S.scan_lines(df, prefix)) == expected
+    assert S.count_matches(df, prefix).first().n_matches == len(expected)
 
 
 def test_wildcards_are_literal(spark):
@@ -147,7 +141,7 @@ def test_workload_jobs_follow_the_model(spark, case):
 
 
 def test_prefix_join_plans_a_hash_join(spark):
-    df = lines_df(spark, FIVE)
+    df = lines_df(spark, SHOP)
     pre = prefixes_df(spark, ["ERROR", "", "WARN.memory"])
     plan = B.search_lines_many(df, pre)._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import prefixes_df
+from table_checks import prefixes_df, rows_of
 from keyscope.streaming import jobs as S
 from model import key_of, matches
 
@@ -32,17 +32,26 @@ def test_jobs_survive_restarts_and_match_the_batch_answer(spark, scratch):
         next_id = _write_arrival(spark, source, arrival_no, next_id)
         seen += ARRIVALS[arrival_no]
         for _ in range(2):  # a second run with nothing new changes nothing
-            stream = S.read_line_stream(spark, source, "*.parquet")
+            stream = S.read_line_stream(spark, source)
             S.run_index_lines(stream, f"{scratch}/index")
             S.run_key_counts(S.read_line_stream(spark, source), f"{scratch}/counts")
             S.run_prefix_counts(S.read_line_stream(spark, source), prefixes,
                                 f"{scratch}/prefix-counts")
+            S.run_unkeyed_lines(S.read_line_stream(spark, source), f"{scratch}/unkeyed")
+            S.run_search_lines(S.read_line_stream(spark, source), prefixes, f"{scratch}/found")
 
         keys = [key_of(t) for t in seen]
         indexed = sorted(r.line_id for r in
                          spark.read.parquet(f"{scratch}/index/table").collect())
         assert indexed == [i for i, k in enumerate(keys) if k]
 
+        unkeyed = spark.read.parquet(f"{scratch}/unkeyed/table").collect()
+        assert sorted(r.line_id for r in unkeyed) == [i for i, k in enumerate(keys) if not k]
+        found = spark.read.parquet(f"{scratch}/found/table").collect()
+        assert sorted((r.prefix_no, r.line_id) for r in found) == [
+            (n, i) for n, p in enumerate(["ERROR", "INFO.api", "", "none"], 1)
+            for i, k in enumerate(keys) if matches(k, p)]
+
         counts = S.read_counts(spark, f"{scratch}/counts", ["key"],
                                "key string, n_lines bigint").collect()
         assert {r.key: r.n_lines for r in counts} == Counter(k for k in keys if k)
@@ -53,3 +62,14 @@ def test_jobs_survive_restarts_and_match_the_batch_answer(spark, scratch):
         want = {n: sum(matches(k, p) for k in keys)
                 for n, p in enumerate(["ERROR", "INFO.api", "", "none"], 1)}
         assert {n: got.get(n, 0) for n in want} == want
+
+
+def test_tables_of_one_or_many_files_give_the_batch_answer(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    lines.repartition(5).write.parquet(f"{scratch}/log_lines.parquet")
+    spark.read.parquet(f"{sf001}/search_prefixes.parquet").write.parquet(
+        f"{scratch}/search_prefixes.parquet")
+    for job in (S.stream_index_lines, S.stream_unkeyed_lines, S.stream_search_lines,
+                S.stream_key_counts, S.stream_prefix_counts):
+        one = rows_of(job(spark, sf001))
+        assert one and rows_of(job(spark, scratch)) == one
