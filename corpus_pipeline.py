@@ -3,6 +3,10 @@
 Every stage takes the documents that the one before it kept, and its result is
 written before the next begins, so a failure repeats one stage at most. All
 stages but the last return the columns of ``documents``.
+
+Where a stage decides about single documents, a document is its id and text
+together, so null and repeated ids are told apart. Rows that repeat both are
+copies of one document.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ from keyscope.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_document``, which stands for the id and text of a row."""
+    return docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those of no clear language."""
     found = identify_languages(docs, train_language_model(docs), lang_out="_lang",
@@ -35,20 +44,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("id = component").select(F.col("id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    known = _identified(docs)
+    kept = near_duplicates(known, id_col="_document").where("id = component")
+    return (known.join(kept.select(F.col("id").alias("_document")), "_document", "left_semi")
+            .dropDuplicates(["_document"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(
-        F.col("id").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    known = _identified(docs)
+    leaks = find_leaks(known, read_table(spark, sf_dir, "benchmark"), id_col="_document")
+    return (known.join(leaks.select(F.col("id").alias("_document")), "_document", "left_anti")
+            .select(*docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as its source's weight asks for."""
-    return take_mix(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    known = _identified(docs)
+    mix = mix_sources(known, SOURCE_WEIGHTS, id_col="_document")
+    return take_mix(known, mix, id_col="_document").select(*docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,8 +89,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
 
 
 def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them, with ids kept."""
-    taken = mix.where("copies > 0").select(F.col("id").alias("_taken"), "copies")
-    copies = F.explode(F.expr("sequence(1L, copies)")).alias("_copy")
-    return (docs.join(taken, F.col(id_col) == F.col("_taken"))
-            .select(*[docs[c] for c in docs.columns], copies).drop("_copy"))
+    """The rows of ``docs`` as often as ``mix`` takes them, with ids kept.
+
+    Rows that repeat an id, null included, are interchangeable: one of them is
+    given as often as all of them together are taken.
+    """
+    taken = (mix.groupBy(F.col("id").alias("_taken")).agg(F.sum("copies").alias("_copies"))
+             .where("_copies > 0"))
+    copies = F.explode(F.expr("sequence(1L, _copies)")).alias("_copy")
+    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_taken")))
+            .dropDuplicates([id_col]).select(*docs.columns, copies).drop("_copy"))

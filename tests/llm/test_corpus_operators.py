@@ -8,7 +8,9 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyscope.llm import repeats
 from keyscope.llm.components import connected_components
 from keyscope.llm.decontamination import common_words, find_leaks, word_hashes
@@ -112,6 +114,9 @@ def test_mix_comes_near_its_targets(docs):
     mix = mix_sources(docs)
     assert take_mix(docs, mix).count() == sum(r["copies"] for r in mix.collect())
     assert take_mix(docs, mix).columns == docs.columns
+    repeated = docs.union(docs).withColumn("doc_id", F.nullif("doc_id", F.lit(3)))
+    mix = mix_sources(repeated)
+    assert take_mix(repeated, mix).count() == sum(r["copies"] for r in mix.collect())
 
 
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 0])
@@ -238,3 +243,16 @@ def test_empty_tables(docs):
                    repeats.remove_repeats(none), find_personal_data(none), apply_rules(none),
                    find_leaks(none, none, item_col="doc_id")):
         assert result.count() == 0
+
+
+def test_pipeline_stages_on_odd_rows(spark, texts, sf001):
+    rows = [(i if i % 9 else None, t, [None, "en", "de"][i % 3], [None, "a", "b"][i % 3], len(t or ""))
+            for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(
+        rows + rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, sf001).columns == docs.columns
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
+    groups = near_duplicates(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text"))
+    assert kept.count() == groups.select("component").distinct().count()
