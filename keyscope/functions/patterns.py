@@ -38,6 +38,9 @@ HEADER = (
 # The key is the run of non-whitespace after the header and its whitespace.
 KEY_PATTERN = HEADER + WS + "+(" + NON_WS + "+)"
 
+# The hour of a line's header, as written.
+HOUR_PATTERN = rf"^{DIGIT}{{4}}-{DIGIT}{{2}}-{DIGIT}{{2}}{WS}+({DIGIT}{{2}})"
+
 # A line that holds nothing but whitespace (or nothing at all).
 BLANK_PATTERN = "^" + WS + r"*\z"
 
@@ -79,7 +82,7 @@ def sql_literal(text: str) -> str:
 
 def render_sql(template: str) -> str:
     """Replace ``$NAME$`` markers with the quoted pattern of that name."""
-    names = ("KEY_PATTERN", "BLANK_PATTERN", "TRAILING_WS_PATTERN",
+    names = ("KEY_PATTERN", "HOUR_PATTERN", "BLANK_PATTERN", "TRAILING_WS_PATTERN",
              "LEADING_WS_PATTERN", "BRACKET_TAG_PATTERN", "HEADER", "WS", "NON_WS")
     out = template
     for name in names:

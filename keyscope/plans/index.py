@@ -19,6 +19,7 @@ tables again.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,13 @@ def _numbered_keyed_lines(lines: DataFrame,
     but as bare ids without their text. An input of few splits is first
     spread over all cores, so the regex work is shared even then.
     """
-    kept = spread(lines.select("line_id", "line")).filter(~C.is_blank("line"))
+    kept = (spread(lines.select("line_id", "line")).filter(~C.is_blank("line"))
+            .withColumn("line", C.strip_trailing_whitespace("line")))
     key = F.nullif(key_rule(F.col("line")), F.lit(""))
     wanted = key.isNotNull() if prefix is None else C.starts_with(key, prefix)
     slim = kept.select(
         "line_id", F.when(wanted, key).alias("key"),
-        F.when(wanted, C.strip_trailing_whitespace("line")).alias("line"))
+        F.when(wanted, F.col("line")).alias("line"))
     numbered, n_non_blank = number_in_order(slim, "line_id", "line_no",
                                             cut_from=lines.select("line_id"))
     keyed = keyed_only(numbered).select(
@@ -102,11 +104,13 @@ def index_statistics(lines: DataFrame) -> DataFrame:
     return statistics_from_keys(per_key)
 
 
-def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key) -> str:
+def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key,
+                beside: Mapping[str, DataFrame] | None = None) -> str:
     """Index ``lines`` at ``location``, replacing its current index.
 
     ``key_rule`` makes the key of a line's text; by default it is the token
     after the timestamp. Searches read the saved keys and need no rule.
+    ``beside`` holds further tables by name, saved and replaced with the index.
 
     The numbering shuffles the lines by piece before any key is extracted,
     so even an input of few splits is keyed by every core.
@@ -135,6 +139,8 @@ def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_k
     (statistics_from_keys(keys.select("key", "n_lines").unionByName(unkeyed))
      .coalesce(1).write.mode("errorifexists")
      .parquet(published.generation_path(location, gen, "stats")))
+    for name, table in (beside or {}).items():
+        table.write.parquet(published.generation_path(location, gen, name))
     published.commit(spark, location, gen)
     return gen
 
@@ -188,6 +194,20 @@ def index_log_files(spark: SparkSession, tables_dir: str,
     return read_index(spark, location)
 
 
+# DuckDB check: as above, keyed by the text in a line's first brackets.
+INDEX_LINES_BY_RULE_SQL = INDEX_LOG_FILES_SQL.replace(
+    render_sql("$KEY_PATTERN$"), render_sql("$BRACKET_TAG_PATTERN$"))
+
+
+def index_lines_by_rule(spark: SparkSession, tables_dir: str,
+                        key_rule: KeyRule = C.bracket_tag,
+                        location: str | None = None) -> DataFrame:
+    """Build an index of ``log_lines`` under the caller's key rule; return its lines."""
+    location = location or fresh_path(spark, "index")
+    build_index(log_lines(spark, tables_dir), location, key_rule)
+    return read_index(spark, location)
+
+
 # DuckDB check: statistics of the index build.
 INDEX_LOG_FILE_STATS_SQL = render_sql("""
 WITH n AS (SELECT line FROM log_lines WHERE NOT regexp_matches(line, $BLANK_PATTERN$)),

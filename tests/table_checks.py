@@ -6,7 +6,7 @@ import math
 from pathlib import Path
 
 TABLES = ("log_lines", "log_records", "key_postings", "search_prefixes",
-          "key_taxonomy", "message_catalogue", "pages")
+          "key_taxonomy", "message_catalogue", "pages", "log_files")
 
 
 def lines_df(spark, texts):
