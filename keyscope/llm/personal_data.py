@@ -84,7 +84,8 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind index, end)`` of every span with the strict form, sorted."""
     found = [(start, 0, end) for start, end in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) < 256 for part in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
