@@ -17,7 +17,7 @@ from keyscope.operators.keys import extract_keys, keyed_only, with_computed_once
 from keyscope.operators.numbering import rank_within_groups
 from keyscope.operators.prefixjoin import prefix_join, prefix_lengths
 from keyscope.operators.search import check_limit
-from keyscope.session import checkpoint_dir, maybe_broadcast
+from keyscope.session import fits_broadcast
 
 FIRST_LINE_CHARS = 80
 
@@ -28,13 +28,9 @@ def keyed(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "line_id", "key", line_col)
 
 
-def key_summary(keyed_rows: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per key: ``n_lines``, ``first_id`` and the start of its first line."""
-    return keyed_rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min("line_id").alias("first_id"),
-        F.min_by(F.substring(line_col, 1, FIRST_LINE_CHARS), "line_id").alias(
-            "first_line"))
+def _one_per_prefix(df: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``df``, which has no more rows than ``prefixes``, for broadcast if those are few."""
+    return F.broadcast(df) if fits_broadcast(prefixes) else df
 
 
 def search_many(lines: DataFrame, prefixes: DataFrame,
@@ -42,15 +38,20 @@ def search_many(lines: DataFrame, prefixes: DataFrame,
     """Per prefix: ``prefix_no, prefix, n_matches, first_line``; zeros kept.
 
     A line counts under every prefix it matches; ``first_line`` is the first
-    80 characters of the matching line with the smallest id.
+    80 characters of the matching line with the smallest id. Only ids and
+    counts are aggregated; the few lines shown are then fetched by their ids,
+    which are unique.
     """
-    per_key = key_summary(keyed(lines, line_col), line_col)
+    per_key = keyed(lines, line_col).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_id").alias("first_id"))
     hits = (prefix_join(per_key, "key", prefixes)
             .groupBy("prefix_no")
             .agg(F.sum("n_lines").alias("n_matches"),
-                 F.min_by("first_line", "first_id").alias("first_line")))
+                 F.min("first_id").alias("line_id")))
+    shown = (lines.select("line_id", F.substring(line_col, 1, FIRST_LINE_CHARS).alias("first_line"))
+             .join(_one_per_prefix(hits, prefixes), "line_id"))
     return (prefixes.select("prefix_no", "prefix")
-            .join(hits, "prefix_no", "left")
+            .join(shown, "prefix_no", "left")
             .select("prefix_no", "prefix",
                     F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
                     "first_line"))
@@ -133,7 +134,7 @@ def first_matches_of_keyed(rows: DataFrame, per_key: DataFrame, prefixes: DataFr
         "prefix_no", F.lit(0).alias("rank"),
         *[F.lit(None).cast(types[c]).alias(c) for c in out_cols])
     return (shown.unionByName(empty)
-            .join(maybe_broadcast(totals), "prefix_no")
+            .join(_one_per_prefix(totals, prefixes), "prefix_no")
             .select("prefix_no", "rank", *out_cols, "n_matches",
                     (F.col("n_matches") - n_shown).alias("n_hidden")))
 
@@ -180,107 +181,62 @@ def prefix_exists(lines: DataFrame, prefixes: DataFrame,
                      | F.coalesce(F.col("prefix") == "", F.lit(False))).alias("exists")))
 
 
-def scan_split(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def scan_split(lines: DataFrame, line_col: str = "line",
+               extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Lines that start with a header and whitespace, split for scanning.
 
     Adds ``_gap`` (the whitespace run after the header) and ``_rest`` (the
     text after it). The header regex runs once per line.
     """
-    tail = with_computed_once(lines.select("line_id", line_col), "_tail",
+    tail = with_computed_once(lines.select("line_id", line_col, *extra_cols), "_tail",
                               C.after_header(line_col))
     tail = tail.filter(C.header_matched(line_col, F.col("_tail")))
     gapped = with_computed_once(tail, "_gap", C.leading_gap(F.col("_tail")))
     return (gapped.filter(F.length("_gap") > 0)
-            .select("line_id", line_col, "_gap",
+            .select("line_id", line_col, *extra_cols, "_gap",
                     C.rest_after(F.col("_tail"), F.col("_gap")).alias("_rest")))
 
 
-def _scan_side(lines: DataFrame, prefixes: DataFrame,
-               line_col: str) -> DataFrame:
-    """Scan matches of every prefix: ``prefix_no, line_id, <line_col>``.
+def _scan_matches(lines: DataFrame, prefixes: DataFrame, line_col: str) -> DataFrame:
+    """Scan matches of every prefix: ``prefix_no, line_id, <line_col>, indexed``.
 
     Each line is split once into the whitespace run after its header (the
     gap) and the text after it (the rest). A prefix is split the same way;
     its non-whitespace remainder joins against the start of the rest, and its
     leading whitespace is then checked against the gap.
-    """
-    split = scan_split(lines, line_col)
-    lead, body = C.split_prefix("prefix")
-    work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"),
-                           body.alias("_body"))
-    pairs = prefix_join(split, "_rest", work, prefix_col="_body",
-                        prefix_keep=("prefix_no", "_lead", "_body"))
-    ok = C.scan_match_columns(F.col("_gap"), F.col("_rest"), F.col("_lead"),
-                              F.col("_body"))
-    return pairs.filter(ok).select("prefix_no", "line_id", line_col)
-
-
-def _length_bands(lengths: list[int]) -> dict[int, list[int]]:
-    """Group prefix lengths by the smallest power of two at or above each."""
-    bands: dict[int, list[int]] = {}
-    for n in lengths:
-        width = 1 << max(n - 1, 0).bit_length() if n else 0
-        bands.setdefault(width, []).append(n)
-    return bands
 
-
-def scan_counts(lines: DataFrame, prefixes: DataFrame,
-                line_col: str = "line") -> DataFrame:
-    """``prefix_no, n_scan``: scan matches per prefix; prefixes without any left out.
-
-    Each line is cut into ``(whitespace gap, leading text)`` pieces, one per
-    band of prefix lengths (1, 2, 3-4, 5-8, ...), and the pieces are counted
-    map-side. Lines share their first few dozen characters (timestamp gap,
-    key, padding), so only distinct pieces are expanded to every prefix
-    length of their band and joined to the workload; line text never leaves
-    its task.
+    ``indexed`` says whether the line's own key starts with the prefix, too. A
+    key is the beginning of the rest, so the index never finds a line that the
+    scan misses. Lines meet the workload where they are read; only a workload
+    too large to broadcast makes them cross a shuffle.
     """
-    split = scan_split(lines, line_col).select("_gap", "_rest")
     lead, body = C.split_prefix("prefix")
-    work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"),
-                           body.alias("_body"))
-    bands = _length_bands(prefix_lengths(work, "_body") or [0])
-    rest = F.col("_rest")
-    band_of = F.array(*[
-        F.struct(F.lit(width).alias("width"), F.lit(min(ns)).alias("shortest"),
-                 F.array(*[F.lit(n) for n in sorted(ns)]).alias("lengths"))
-        for width, ns in sorted(bands.items())])
-    fitting = F.filter(band_of, lambda b: b["shortest"] <= F.length(rest))
-    pieces = (split.select("_gap", F.explode(fitting).alias("_band"), "_rest")
-              .groupBy("_gap", F.col("_band.lengths").alias("_lengths"),
-                       F.substring(rest, 1, F.col("_band.width")).alias("_head"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    head = F.col("_head")
-    expanded = (pieces
-                .withColumn("_plen", F.explode(F.filter(
-                    "_lengths", lambda n: n <= F.length(head))))
-                .select("_gap", "_n", "_plen",
-                        F.substring(head, 1, F.col("_plen")).alias("_phead")))
-    side = maybe_broadcast(
-        work.filter(F.col("_body").isNotNull())
-        .select("prefix_no", "_lead", F.length("_body").alias("_plen"),
-                F.col("_body").alias("_phead")), ("_phead",))
-    ok = C.scan_match_columns(F.col("_gap"), F.col("_phead"), F.col("_lead"),
-                              F.col("_phead"))
-    return (expanded.join(side, ["_plen", "_phead"]).filter(ok)
-            .groupBy("prefix_no").agg(F.sum("_n").alias("n_scan")))
+    work = prefixes.select("prefix_no", "prefix", lead.alias("_lead"), body.alias("_body"))
+    longest = max(prefix_lengths(work, "_body"), default=0)
+    keyed_rows = extract_keys(lines.select("line_id", line_col), line_col, "_key")
+    split = scan_split(keyed_rows, line_col, ("_key",))
+    # No more of a line than the longest prefix is compared.
+    headed = with_computed_once(split, "_head", F.substring("_rest", 1, longest)).drop("_rest")
+    pairs = prefix_join(headed, "_head", work, prefix_col="_body",
+                        prefix_keep=("prefix_no", "prefix", "_lead", "_body"))
+    ok = C.scan_match_columns(F.col("_gap"), F.col("_head"), F.col("_lead"), F.col("_body"))
+    indexed = F.coalesce(C.starts_with("_key", F.col("prefix")), F.lit(False))
+    return pairs.filter(ok).select("prefix_no", "line_id", line_col, indexed.alias("indexed"))
 
 
 def reconcile_index(lines: DataFrame, prefixes: DataFrame,
                     line_col: str = "line") -> DataFrame:
     """Per prefix: index and scan match counts and whether they agree.
 
-    Both sides come from one pass over the lines each, whatever the number
-    of prefixes. Disagreements are reported, never raised.
+    Both counts come from one pass over the lines, whatever the number of
+    prefixes, and are summed up before the shuffle. Disagreements are reported,
+    never raised.
     """
-    index = match_counts(keyed(lines, line_col), prefixes)
-    scan_hits = scan_counts(lines, prefixes, line_col)
-    return (prefixes.select("prefix_no", "prefix")
-            .join(index, "prefix_no", "left")
-            .join(scan_hits, "prefix_no", "left")
-            .select("prefix_no", "prefix",
-                    F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_index"),
-                    F.coalesce("n_scan", F.lit(0)).cast("bigint").alias("n_scan"))
+    hits = (_scan_matches(lines, prefixes, line_col).groupBy("prefix_no")
+            .agg(F.count_if("indexed").alias("n_index"), F.count(F.lit(1)).alias("n_scan")))
+    counts = [F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_index", "n_scan")]
+    return (prefixes.select("prefix_no", "prefix").join(hits, "prefix_no", "left")
+            .select("prefix_no", "prefix", *counts)
             .withColumn("agree", F.col("n_index") == F.col("n_scan")))
 
 
@@ -288,24 +244,9 @@ def index_scan_diff(lines: DataFrame, prefixes: DataFrame,
                     line_col: str = "line") -> DataFrame:
     """Lines found by exactly one of index and scan, per prefix.
 
-    Columns: ``prefix_no, line_id, line, side`` with side 'index' or 'scan'.
-    Both sides are reduced to tagged ``(prefix_no, line_id)`` pairs, without
-    the line text, and grouped; a pair seen by one side only is a
-    difference. The differences (few, when index and scan mostly agree) are
-    checkpointed and only then joined back to their lines, broadcast when
-    the size check passes, so the line text never crosses a shuffle once
-    per prefix.
+    Columns: ``prefix_no, line_id, line, side``. The index never finds more than
+    the scan, so ``side`` is always 'scan'. One pass over the lines answers all
+    prefixes.
     """
-    index = (prefix_join(keyed(lines, line_col), "key", prefixes)
-             .select("prefix_no", "line_id", F.lit(1).alias("_i")))
-    scan = _scan_side(lines, prefixes, line_col).select(
-        "prefix_no", "line_id", F.lit(2).alias("_i"))
-    checkpoint_dir(lines.sparkSession)
-    diff = (index.unionByName(scan)
-            .groupBy("prefix_no", "line_id").agg(F.sum("_i").alias("_s"))
-            .filter(F.col("_s") != 3)
-            .checkpoint(eager=True))
-    text = lines.select("line_id", line_col)
-    return (text.join(maybe_broadcast(diff), "line_id")
-            .select("prefix_no", "line_id", line_col,
-                    F.when(F.col("_s") == 1, "index").otherwise("scan").alias("side")))
+    return (_scan_matches(lines, prefixes, line_col).where(~F.col("indexed"))
+            .select("prefix_no", "line_id", line_col, F.lit("scan").alias("side")))

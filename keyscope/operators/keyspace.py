@@ -68,29 +68,32 @@ def approx_key_cardinality(keyed_rows: DataFrame,
                            rsd: float = SKETCH_RSD) -> DataFrame:
     """Sketch estimates of distinct keys and prefix nodes.
 
-    HyperLogLog++ sketches are merged map-side, so no key is ever shuffled;
-    with the default relative standard deviation of 1%, an estimate off by
-    5% is a five-sigma event.
+    Lines are reduced to distinct keys first, and one pass over the prefixes
+    of those fills both HyperLogLog++ sketches. With the default relative
+    standard deviation of 1%, an estimate off by 5% is a five-sigma event.
     """
-    keys = keyed_rows.select("key").filter(F.length("key") > 0)
-    n_keys = keys.agg(F.approx_count_distinct("key", rsd).alias("n_keys_est"))
-    nodes = key_prefixes(keys).agg(
-        (F.approx_count_distinct("prefix", rsd) + 1).alias("prefix_nodes_est"))
-    return (side_by_side(n_keys, nodes)
-            .select(F.col("n_keys_est").cast("bigint").alias("n_keys_est"),
-                    F.col("prefix_nodes_est").cast("bigint").alias("prefix_nodes_est")))
+    return key_prefixes(keyed_rows.select("key").distinct()).agg(
+        F.approx_count_distinct("key", rsd).cast("bigint").alias("n_keys_est"),
+        (F.approx_count_distinct("prefix", rsd) + 1).cast("bigint").alias("prefix_nodes_est"))
 
 
 def index_stats(lines_with_keys: DataFrame) -> DataFrame:
     """One row: ``total_lines``, ``indexed_lines``, ``prefix_nodes``.
 
     ``lines_with_keys`` holds every line seen, with a null key for lines
-    that had none; ``indexed_lines`` counts lines, not distinct keys.
+    that had none; ``indexed_lines`` counts lines, not distinct keys. Lines are
+    counted per key, and one pass over the prefixes of the keys gives all three
+    figures: a key's lines count at its first prefix, or where it has none.
     """
-    counts = lines_with_keys.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_lines"),
-        F.count_if(F.length("key") > 0).cast("bigint").alias("indexed_lines"))
-    return side_by_side(counts, prefix_node_count(lines_with_keys))
+    per_key = lines_with_keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.when(F.length("key") > 0, F.sequence(F.lit(1), F.length("key")))
+    nodes = per_key.select("key", "n", F.explode_outer(ends).alias("end"))
+    indexed = F.sum(F.when(F.col("end") == 1, F.col("n")))
+    total = F.sum(F.when(F.coalesce("end", F.lit(1)) == 1, F.col("n")))
+    prefix = F.when(F.col("end").isNotNull(), F.substring("key", F.lit(1), F.col("end")))
+    return nodes.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("total_lines"),
+                     F.coalesce(indexed, F.lit(0)).cast("bigint").alias("indexed_lines"),
+                     (F.count_distinct(prefix) + 1).cast("bigint").alias("prefix_nodes"))
 
 
 def prefix_rollup(keyed_rows: DataFrame) -> DataFrame:
