@@ -18,7 +18,7 @@ from keyscope.llm.host_reputation import UrlRule, filter_urls
 from keyscope.llm.language import UNKNOWN, identify_languages, train_language_model
 from keyscope.llm.line_quality import score_quality, train_line_model
 from keyscope.llm.mixing import mix_sources, take_mix
-from keyscope.llm.personal_data import find_personal_data
+from keyscope.llm.personal_data import find_personal_data, strict_spans
 from keyscope.llm.quality_rules import DEFAULT_RULES, Measures, apply_rules
 from keyscope.llm.sharding import assign_shards, shard_of, write_shards
 from keyscope.llm.simhash import fingerprint, near_duplicates
@@ -136,6 +136,11 @@ def test_repeats_match_a_search_for_every_window(docs, texts, monkeypatch, crowd
             len(data), gone.sum(), (np.diff(gone) == 1).sum(), kept)
 
 
+def test_address_parts_may_have_any_number_of_leading_zeros():
+    zeros = "0" * 5_000
+    assert strict_spans(f"{zeros}.2.3.{zeros}4") == [(0, 1, 10_006)]
+
+
 def test_strict_personal_data_and_proposed_spans(spark):
     # All addresses and numbers are made up for this test.
     rows = ["Mail a.b@c.de@f.org or call +1 (383) 555-6083, ip 10.0.0.1 and 1.2.3.400",
