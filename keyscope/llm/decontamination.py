@@ -1,17 +1,13 @@
 """Documents that hold benchmark passages, verbatim or reworded.
 
-Latent semantic retrieval finds candidates and an alignment of words confirms
-them:
-
-1. Word weights come from the share of all documents that hold a word.
-2. A randomised singular value decomposition of the weighted benchmark passages
-   gives a small latent space. Tasks sum up their own passages' part of it.
-3. Every document is read in overlapping windows. Windows in which words of the
-   benchmark carry little weight can't match. The others are compared with all
-   passages by their cosine in the latent space.
-4. A candidate counts when the longest common subsequence of words covers most
-   of the passage, or somewhat less of it if the passage's last words, where
-   its answer stands, follow one another in the document.
+A passage counts as held when the longest common subsequence of its words and
+those of a stretch of text covers most of the passage, or somewhat less of it if
+the passage's last words, where its answer stands, follow one another there.
+
+Few stretches need that comparison. One that holds a passage lacks at most so
+many of its words, and therefore has some of any larger choice of them. So each
+passage is looked up by its rarest words, and no stretch that would count is
+passed over. How often words occur decides only about speed.
 
 A benchmark too large for one task's memory is searched for in several blocks.
 """
@@ -19,9 +15,8 @@ A benchmark too large for one task's memory is searched for in several blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,22 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-RANK = 64
-MOST_STRIDE = 8
 ANSWER_WORDS = 5
 
-# Share of a window's weight that words of the benchmark must carry, and the
-# least cosine of a candidate. Both are far below what real copies reach.
-LEAST_KNOWN = 0.45
-LEAST_COSINE = 0.4
+# Length of the stretches that are compared with a passage, in its own lengths.
+# They begin every half length.
+STRETCH = 4
+
+# Rare words of a passage that a stretch must have to be compared with it.
+SURE_WORDS = 4
 
 # Shares of a passage's words that must be found in order: alone, and beside
 # the passage's answer.
 LEAST_COMMON = 0.8
 LEAST_COMMON_WITH_ANSWER = 0.6
 
-# Passages that are searched for at once.
+# Passages that are searched for at once, and words of a text.
 BLOCK_ITEMS = 20_000
+WORDS_AT_ONCE = 1 << 16
 
 _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -92,8 +88,8 @@ def _buckets(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency per word bucket, over all rows of ``text``."""
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How many rows of ``text`` hold a word of each bucket."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         holding = np.zeros(BUCKETS, np.int64)
         for batch in batches:
@@ -105,60 +101,9 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
     rows = (docs.select("text").mapInPandas(count, "bucket int, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    holding = np.zeros(BUCKETS)
+    holding = np.zeros(BUCKETS, np.int64)
     holding[rows["bucket"].to_numpy(int)] = rows["n"].to_numpy()
-    total = max(1.0, holding.max())
-    return np.log((total + 1) / (holding + 1)).astype(np.float32)
-
-
-def _vector(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a passage and their weights times counts."""
-    buckets, times = np.unique(_buckets(words), return_counts=True)
-    return buckets, weights[buckets] * times
-
-
-def _summed(items: DataFrame, rows_of: Callable[[list[np.ndarray]], tuple], size: int,
-            width: int) -> np.ndarray:
-    """A ``size`` by ``width`` matrix summed up over all passages by Spark.
-
-    ``rows_of`` gives row numbers and rows for the passages of one batch.
-    """
-    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            places, values = rows_of([word_hashes(t) for t in batch["text"]])
-            yield pd.DataFrame({"place": places, "row": list(values.astype(np.float64))})
-
-    sums = F.array(*[F.sum(F.get("row", F.lit(i))) for i in range(width)])
-    rows = (items.select("text").mapInPandas(part, "place int, row array<double>")
-            .groupBy("place").agg(sums.alias("row")).toPandas())
-    matrix = np.zeros((size, width))
-    if len(rows):
-        matrix[rows["place"].to_numpy(int)] = np.stack(rows["row"])
-    return matrix
-
-
-def latent_space(items: DataFrame, weights: np.ndarray, rank: int = RANK,
-                 seed: int = 0) -> np.ndarray:
-    """Main directions of the weighted passages, ``(BUCKETS, rank)``."""
-    def sketched(passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        mixer = np.random.default_rng(seed).standard_normal((BUCKETS, rank), np.float32)
-        vectors = [_vector(words, weights) for words in passages]
-        places = np.concatenate([b for b, _ in vectors])
-        rows = np.concatenate([np.outer(w, w @ mixer[b]) for b, w in vectors])
-        used, at = np.unique(places, return_inverse=True)
-        total = np.zeros((len(used), rank))
-        np.add.at(total, at, rows)
-        return used, total
-
-    basis = np.linalg.qr(_summed(items, sketched, BUCKETS, rank))[0].astype(np.float32)
-
-    def spread(passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        inside = np.stack([w @ basis[b] for b, w in (_vector(p, weights) for p in passages)])
-        return np.arange(rank), inside.T @ inside
-
-    strength, turned = np.linalg.eigh(_summed(items, spread, rank, rank))
-    real = strength > 1e-9 * max(1e-9, strength.max())
-    return (basis @ turned[:, real]).astype(np.float32)
+    return holding
 
 
 def common_words(item: list[int], words: list[int]) -> int:
@@ -191,66 +136,81 @@ def holds_item(item: list[int], words: list[int]) -> float:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """A block of passages, ready to be searched for."""
+    """A block of passages, ready to be searched for.
+
+    ``rare`` has the sorted hashes of the words they are looked up by. Those of
+    ``rare[i]`` stand in the passages ``holders[first[i]:first[i + 1]]``, which
+    name a passage once for every place. ``sure`` is the number of such places
+    that a stretch holding the passage matches at least.
+    """
 
     ids: list[int]
     words: list[list[int]]
-    latent: np.ndarray
-    space: np.ndarray
-    weights: np.ndarray
-    known: np.ndarray
-
-    @cached_property
-    def stride(self) -> int:
-        """Words from one window to the next. Windows are longer than the
-        shortest passage by as much, so one of them holds all of it."""
-        return max(1, min(MOST_STRIDE, self.shortest // 2))
-
-    @cached_property
-    def shortest(self) -> int:
-        return min(map(len, self.words))
+    lengths: np.ndarray
+    sure: np.ndarray
+    rare: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
 
 
-def prepare(items: DataFrame, weights: np.ndarray) -> Benchmark:
-    """Bring the passages ``(item, text)`` of one block into the latent space."""
-    space = latent_space(items, weights)
+def prepare(items: DataFrame, counts: np.ndarray) -> Benchmark:
+    """Collect the passages ``(item, text)`` of one block and their rarest words."""
     rows = [(i, word_hashes(t)) for i, t in items.orderBy("item").toPandas().itertuples(index=False)]
-    known = np.zeros(BUCKETS, bool)
-    latent = np.zeros((len(rows), space.shape[1]), np.float32)
-    for i, (_, words) in enumerate(rows):
-        buckets, values = _vector(words, weights)
-        known[buckets] = True
-        latent[i] = values @ space[buckets]
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Benchmark([int(i) for i, _ in rows], [w.tolist() for _, w in rows],
-                     latent, space, weights, known)
+    lengths = np.array([len(words) for _, words in rows], np.int64)
+    needed = np.ceil(LEAST_COMMON_WITH_ANSWER * lengths - 1e-6).astype(np.int64)
+    sure = np.minimum(SURE_WORDS, needed)
+    chosen = [words[np.argsort(counts[_buckets(words)], kind="stable")][:n]
+              for (_, words), n in zip(rows, lengths - needed + sure)]
+    places = np.concatenate([np.zeros(0, np.uint64), *chosen])
+    order = np.argsort(places, kind="stable")
+    rare, first = np.unique(places[order], return_index=True)
+    holders = np.repeat(np.arange(len(rows)), [len(c) for c in chosen])[order]
+    return Benchmark([int(i) for i, _ in rows], [w.tolist() for _, w in rows], lengths, sure,
+                     rare, np.append(first, len(places)), holders)
+
+
+def _stretches(words: np.ndarray, benchmark: Benchmark) -> Iterator[tuple[int, int]]:
+    """``(passage, start)`` of every stretch that has enough of its rare words."""
+    if not len(benchmark.rare):
+        return
+    reach = STRETCH * int(benchmark.lengths.max())
+    for begin in range(0, len(words), WORDS_AT_ONCE):
+        piece = words[begin:begin + WORDS_AT_ONCE + reach]
+        found = np.minimum(np.searchsorted(benchmark.rare, piece), len(benchmark.rare) - 1)
+        hits = np.flatnonzero(benchmark.rare[found] == piece)
+        first = benchmark.first[found[hits]]
+        times = benchmark.first[found[hits] + 1] - first
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        items = benchmark.holders[np.repeat(first, times) + within]
+        order = np.argsort(items, kind="stable")
+        items, places = items[order], np.repeat(hits, times)[order] + begin
+        # From each hit to the one that completes the sure number.
+        last = np.arange(len(items)) + benchmark.sure[items] - 1
+        full = np.flatnonzero(last < len(items))
+        full = full[items[last[full]] == items[full]]
+        items, places, last = items[full], places[full], places[last[full]]
+        lengths = benchmark.lengths[items]
+        steps = np.maximum(1, lengths // 2)
+        lowest = np.maximum(0, -((STRETCH * lengths - 1 - last) // steps))
+        highest = places // steps
+        near = lowest <= highest
+        seen = set()
+        for i, step, low, high in zip(*(x[near].tolist() for x in (items, steps, lowest, highest))):
+            for start in range(low * step, high * step + 1, step):
+                if (i, start) not in seen:
+                    seen.add((i, start))
+                    yield i, start
 
 
 def matches(text: str | None, benchmark: Benchmark) -> list[tuple[int, float]]:
     """``(item, share)`` of every passage that the text holds."""
     words = word_hashes(text)
-    buckets = _buckets(words)
-    energy = benchmark.weights[buckets].astype(np.float64) ** 2
-    # A word that only repeats the one before it says nothing about a passage.
-    new = np.ones(len(words), bool)
-    new[1:] = words[1:] != words[:-1]
-    sums, known = np.zeros((2, len(words) + 1))
-    np.cumsum(energy, out=sums[1:])
-    np.cumsum(energy * (benchmark.known[buckets] & new), out=known[1:])
-    stride, size = benchmark.stride, benchmark.shortest + benchmark.stride
-    starts = np.arange(0, max(1, len(words) - size + stride), stride)
-    ends = np.minimum(starts + size, len(words))
-    likely = known[ends] - known[starts] > LEAST_KNOWN * (sums[ends] - sums[starts])
     best: dict[int, float] = {}
-    for start, end in zip(starts[likely].tolist(), ends[likely].tolist()):
-        own, values = _vector(words[start:end], benchmark.weights)
-        place = values @ benchmark.space[own]
-        cosines = benchmark.latent @ place / max(1e-9, float(np.linalg.norm(place)))
-        for i in np.flatnonzero(cosines >= LEAST_COSINE).tolist():
-            item = benchmark.words[i]
-            if best.get(i, 0.0) < 1.0:
-                around = words[max(0, start - len(item)):end + len(item)].tolist()
-                best[i] = max(best.get(i, 0.0), holds_item(item, around))
+    for i, start in _stretches(words, benchmark):
+        item = benchmark.words[i]
+        if best.get(i, 0.0) < 1.0:
+            stretch = words[start:start + STRETCH * len(item)].tolist()
+            best[i] = max(best.get(i, 0.0), holds_item(item, stretch))
     return [(benchmark.ids[i], share) for i, share in sorted(best.items()) if share]
 
 
@@ -280,12 +240,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = (benchmark.select(F.col(item_col).cast("long").alias("item"),
                               F.col(item_text_col).alias("text"))
              .where(F.col("item").isNotNull() & F.col("text").rlike(r"[\p{L}\p{N}]")))
-    weights = word_weights(texts)
+    counts = word_counts(texts)
     blocks = math.ceil(items.count() / block_items)
     found = texts.select("id").limit(0).withColumn("item", F.lit(0).cast("long")).withColumn(
         "share", F.lit(0.0))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        found = found.union(_search(texts, prepare(part, weights)))
+        found = found.union(_search(texts, prepare(part, counts)))
     return found.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"),
                                    F.max("share").alias("share"))

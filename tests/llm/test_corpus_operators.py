@@ -172,6 +172,23 @@ def test_leaks_are_found_reworded_and_in_blocks(spark, texts):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_among_rare_words(spark, texts):
+    """Every third word gives way to one that no other text has; the answer stays."""
+    rng = random.Random(11)
+    items = [words(rng, n) for n in (15, 30, 45, 60)]
+    rows = []
+    for i, item in enumerate(items):
+        reworded = item.split()
+        for j in range(0, len(reworded) - 5, 3):
+            reworded[j] = f"rare{i}x{j}"
+        rows.append(f"{words(rng, 70)} {' '.join(reworded)} {words(rng, 70)}")
+    usual = [" ".join(items)] * 30
+    docs = spark.createDataFrame(list(enumerate(rows + usual + texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r["id"]: r["items"] for r in find_leaks(docs, bench).collect()}
+    assert [found.get(i) for i in range(5)] == [[0], [1], [2], [3], [0, 1, 2, 3]]
+
+
 def test_common_words_and_hashes_match_plain_versions(monkeypatch):
     rng = random.Random(5)
     for _ in range(50):
