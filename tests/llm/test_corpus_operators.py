@@ -189,6 +189,16 @@ def test_leaks_are_found_among_rare_words(spark, texts):
     assert [found.get(i) for i in range(5)] == [[0], [1], [2], [3], [0, 1, 2, 3]]
 
 
+@pytest.mark.parametrize("others", [[], ["{0}"] * 3, ["nothing in common"], ["{0} and more"]])
+def test_leaks_do_not_depend_on_other_documents(spark, others):
+    passage = words(random.Random(13), 30)
+    rows = [passage, *(t.format(passage) for t in others)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    found = {r["id"]: r["items"] for r in find_leaks(docs, bench).collect()}
+    assert found == {i: [5] for i, t in enumerate(rows) if passage in t}
+
+
 def test_common_words_and_hashes_match_plain_versions(monkeypatch):
     rng = random.Random(5)
     for _ in range(50):
