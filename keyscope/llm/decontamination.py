@@ -15,6 +15,7 @@ A benchmark too large for one task's memory is searched for in several blocks.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,7 +45,32 @@ WORDS_AT_ONCE = 1 << 16
 
 _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+# What a character is to words: between them, a part of one, or one by itself.
+_BETWEEN, _PART, _ALONE = range(3)
+
+# Thai and Lao, Myanmar, Khmer, Tai, kana and Chinese characters.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF),
+             (0x1A20, 0x1AAF), (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x30FF),
+             (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF),
+             (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F),
+             (0x20000, 0x3FFFF))
+
+
+def _character_kinds() -> np.ndarray:
+    kinds = np.full(0x110000, _PART, np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] = _ALONE
+    # No punctuation or symbols are assigned above.
+    for code in range(0x20000):
+        char = chr(code)
+        if not char.isalnum() and (code < 128 or char in "\x85\u200b\ufeff"
+                                   or unicodedata.category(char)[0] in "PSZ"):
+            kinds[code] = _BETWEEN
+    return kinds
+
+
+_KINDS = _character_kinds()
 
 
 def _powers(base: int) -> np.ndarray:
@@ -55,7 +81,7 @@ _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the words of one piece, from running sums over its bytes."""
+    """Hashes of the words of one piece, from running sums over its characters."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _UP[:len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _DOWN[starts]
@@ -65,13 +91,19 @@ def _piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of every lower-cased word, in order.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters. A word
-    longer than ``_PIECE`` bytes is known by its beginning.
+    Words are runs of characters other than spaces, punctuation and symbols. In
+    scripts that put no spaces between words, every character is one. A word
+    longer than ``_PIECE`` characters is known by its beginning.
     """
-    data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8"), np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    text = f" {(text or '').lower()} "
+    data = (np.frombuffer(text.encode("ascii"), np.uint8) if text.isascii() else
+            np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
+    kinds = _KINDS[data]
+    inside = kinds != _BETWEEN
+    # Two characters belong together if both are parts of a word.
+    apart = (kinds[1:] != _PART) | (kinds[:-1] != _PART)
+    starts = np.flatnonzero(inside[1:] & apart) + 1
+    ends = np.flatnonzero(inside[:-1] & apart) + 1
     if len(data) <= _PIECE:
         return _piece_hashes(data, starts, ends)
     parts, first = [], 0

@@ -199,6 +199,24 @@ def test_leaks_do_not_depend_on_other_documents(spark, others):
     assert found == {i: [5] for i, t in enumerate(rows) if passage in t}
 
 
+@pytest.mark.parametrize("passage", [
+    "春天的早晨,农民把新鲜的蔬菜送到城里的市场", "朝ごはんのあとで、みんなは海まで歩いて行きました",
+    "ชาวนานำผักสดไปขายที่ตลาดในเมืองทุกเช้า"])
+def test_leaks_are_found_in_text_without_spaces(spark, passage):
+    """A passage inside a longer made-up sentence, and one of its characters alone."""
+    docs = spark.createDataFrame([(1, f"他说{passage}然后回家。"), (2, passage[0])],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    assert [(r["id"], r["items"]) for r in find_leaks(docs, bench).collect()] == [(1, [5])]
+
+
+def test_words_end_at_punctuation_of_any_script():
+    assert word_hashes("«été»…l’été—год。한국어!हिन्दी").tolist() == word_hashes(
+        "été l été год 한국어 हिन्दी").tolist()
+    assert len(word_hashes("été l été год 한국어 हिन्दी")) == 6
+    assert word_hashes("plain words").tolist() == word_hashes("plain words é").tolist()[:2]
+
+
 def test_common_words_and_hashes_match_plain_versions(monkeypatch):
     rng = random.Random(5)
     for _ in range(50):
