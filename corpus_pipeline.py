@@ -35,9 +35,14 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those of no clear language."""
-    found = identify_languages(docs, train_language_model(docs), lang_out="_lang",
-                               score_out="_score")
+    """Drop documents without letters and those of no clear language.
+
+    If no document names its language, all with letters stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, lang_out="_lang", score_out="_score")
     return (found.where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE))
             .select(*docs.columns))
 

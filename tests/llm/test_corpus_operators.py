@@ -306,3 +306,10 @@ def test_pipeline_stages_on_odd_rows(spark, texts, sf001):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
     groups = near_duplicates(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text"))
     assert kept.count() == groups.select("component").distinct().count()
+
+
+def test_documents_stay_when_no_language_is_known(spark, sf001):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None),
+                                  (4, "é", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sf001)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
