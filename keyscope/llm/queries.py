@@ -13,6 +13,7 @@ from keyscope.llm.decontamination import find_leaks
 from keyscope.llm.host_reputation import UrlRule, filter_urls
 from keyscope.llm.language import identify_languages, train_language_model
 from keyscope.llm.line_quality import score_quality, train_line_model
+from keyscope.llm.minhash import similar_documents
 from keyscope.llm.mixing import mix_sources
 from keyscope.llm.personal_data import find_personal_data
 from keyscope.llm.quality_rules import apply_rules
@@ -130,3 +131,11 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select(F.col("id").alias("doc_id"), *measures,
                          failed.alias("base_failed"), "kept")
+
+
+def shared_pair_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group by shared word pairs, and whether it stands for the group."""
+    groups = similar_documents(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
+                         F.col("component").alias("component_id"),
+                         (F.col("id") == F.col("component")).alias("kept"))
