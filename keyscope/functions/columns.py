@@ -53,6 +53,11 @@ def starts_with(text: Column | str, prefix: Column | str | None) -> Column:
     return _col(text).startswith(p)
 
 
+def written_day(line: Column | str) -> Column:
+    """The first ten characters of a line, where a keyed line has its date."""
+    return F.substring(_col(line), 1, 10)
+
+
 def after_header(line: Column | str) -> Column:
     """The line with its leading header removed; unchanged without one.
 

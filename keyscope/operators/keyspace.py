@@ -16,6 +16,9 @@ from keyscope.operators.rows import side_by_side
 # Relative standard deviation of the distinct-count sketches.
 SKETCH_RSD = 0.01
 
+# Mergeable sketches have 2 to this power buckets, for errors below 1% mostly.
+SKETCH_LOG_BUCKETS = 14
+
 
 def key_counts(keyed_rows: DataFrame) -> DataFrame:
     """``key, n_lines``: the number of keyed rows under each key."""
@@ -77,6 +80,25 @@ def approx_key_cardinality(keyed_rows: DataFrame,
         (F.approx_count_distinct("prefix", rsd) + 1).cast("bigint").alias("prefix_nodes_est"))
 
 
+def key_sketches(keys: DataFrame) -> DataFrame:
+    """One row of mergeable sketches: the distinct ``keys`` and their ``prefixes``."""
+    return key_prefixes(keys.select("key")).agg(
+        F.hll_sketch_agg("key", SKETCH_LOG_BUCKETS).alias("keys"),
+        F.hll_sketch_agg("prefix", SKETCH_LOG_BUCKETS).alias("prefixes"))
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """The sketches of all rows as one."""
+    return sketches.agg(F.hll_union_agg("keys").alias("keys"),
+                        F.hll_union_agg("prefixes").alias("prefixes"))
+
+
+def sketched_cardinality(sketches: DataFrame) -> DataFrame:
+    """``n_keys_est, prefix_nodes_est`` of merged sketches; the root is a node, too."""
+    return sketches.select(F.hll_sketch_estimate("keys").alias("n_keys_est"),
+                           (F.hll_sketch_estimate("prefixes") + 1).alias("prefix_nodes_est"))
+
+
 def index_stats(lines_with_keys: DataFrame) -> DataFrame:
     """One row: ``total_lines``, ``indexed_lines``, ``prefix_nodes``.
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,25 +38,27 @@ _PART_BITS = 33
 # (200,000 pieces for a trillion rows).
 ROWS_PER_PIECE = 5_000_000
 
-# Ids the driver looks at to cut the pieces, on average.
+# Ids the driver looks at to cut few pieces, on average. A trillion rows need
+# four million, 32 MB.
 CUT_SAMPLE = 200_000
 
 
 def _cut_points(df: DataFrame, order_col: str, n_rows: int) -> list[float]:
     """Strictly increasing cut points splitting ``order_col`` into pieces.
 
-    They come from a sample of bounded size and only set how even the pieces
-    are.
+    They come from a sample of some twenty ids per piece and only set how even
+    the pieces are.
     """
     spark = df.sparkSession
     parallelism = max(spark.sparkContext.defaultParallelism,
                       int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_pieces = max(2 * parallelism, math.ceil(n_rows / ROWS_PER_PIECE))
-    n_pieces = min(n_pieces, max(1, n_rows), CUT_SAMPLE // 20)
-    share = min(1.0, CUT_SAMPLE / max(1, n_rows))
-    sample = sorted(r[0] for r in df.select(order_col).sample(share, 0).collect())
-    return sorted({float(sample[i * len(sample) // n_pieces])
-                   for i in range(1, n_pieces)}) if sample else []
+    n_pieces = min(n_pieces, max(1, n_rows))
+    share = min(1.0, max(CUT_SAMPLE, 20 * n_pieces) / max(1, n_rows))
+    ids = df.select(order_col).sample(share, 0).toArrow().column(0)
+    sample = np.sort(ids.to_numpy().astype(float))
+    return np.unique(sample[np.arange(1, n_pieces) * len(sample) // n_pieces]).tolist() \
+        if len(sample) else []
 
 
 def number_in_order(df: DataFrame, order_col: str, out_col: str = "row_no",

@@ -9,19 +9,22 @@ tables are written as one new generation of the index location:
   key statistics overlap the prefix, and a frequent key spans many files;
 * ``keys``: ``key, n_lines``;
 * ``stats``: one row of ``total_lines, indexed_lines, distinct_keys,
-  prefix_nodes``.
+  prefix_nodes``, ``next_line_no``, the number a further line would get, and
+  ``additions``;
+* ``sketches``: one row from which the numbers of keys and prefixes are estimated.
 
-The generation is committed only after all three are written, so a stop
+The generation is committed only after all are written, so a stop
 part-way leaves the previous index in force and a rerun writes the same
-tables again.
+tables again. ``index_updates`` adds lines to a saved index and takes old ones
+out; its ``lines`` may then lie in several generations, each sorted.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyscope.functions import columns as C
@@ -43,12 +46,13 @@ LINES_PER_FILE = 2_000_000
 
 def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
     """``line_no, line_id, key, line`` for the keyed, non-blank lines."""
-    return _numbered_keyed_lines(lines)[0]
+    return number_keyed_lines(lines)[0]
 
 
-def _numbered_keyed_lines(lines: DataFrame,
+def number_keyed_lines(lines: DataFrame,
                           prefix: str | None = None,
-                          key_rule: KeyRule = C.extract_key) -> tuple[DataFrame, int]:
+                          key_rule: KeyRule = C.extract_key,
+                          start: int = 0) -> tuple[DataFrame, int]:
     """The keyed, numbered lines, and how many non-blank lines were numbered.
 
     With a ``prefix``, only lines whose key starts with it are returned, and
@@ -69,7 +73,7 @@ def _numbered_keyed_lines(lines: DataFrame,
     slim = kept.select(
         "line_id", F.when(wanted, key).alias("key"),
         F.when(wanted, F.col("line")).alias("line"))
-    numbered, n_non_blank = number_in_order(slim, "line_id", "line_no",
+    numbered, n_non_blank = number_in_order(slim, "line_id", "line_no", start,
                                             cut_from=lines.select("line_id"))
     keyed = keyed_only(numbered).select(
         F.col("line_no").cast("bigint").alias("line_no"), "line_id", "key", "line")
@@ -104,6 +108,51 @@ def index_statistics(lines: DataFrame) -> DataFrame:
     return statistics_from_keys(per_key)
 
 
+def write_lines(keyed: DataFrame, n_lines: int, location: str, gen: str) -> DataFrame:
+    """Save keyed lines sorted for prefix searches; returns the saved table.
+
+    ``n_lines``, about their number, sets how many files there are. The oldest
+    day among the lines, as written, is noted on the way, in the table ``span``.
+    """
+    spark = keyed.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                math.ceil(n_lines / LINES_PER_FILE))
+    span = Observation()
+    (keyed.observe(span, F.min(C.written_day("line")).alias("oldest_day"))
+     .repartitionByRange(parts, "key", "line_no")
+     .sortWithinPartitions("key", "line_no")
+     .write.mode("errorifexists")
+     .parquet(published.generation_path(location, gen, "lines")))
+    stored = spark.read.parquet(published.generation_path(location, gen, "lines"))
+    # A plan without rows may be cut short before it observes anything.
+    oldest = None if stored.isEmpty() else span.get["oldest_day"]
+    (spark.createDataFrame([(oldest,)], "oldest_day string").coalesce(1)
+     .write.parquet(published.generation_path(location, gen, "span")))
+    return stored
+
+
+def write_summaries(keys: DataFrame, n_unkeyed: int, next_line_no: int, location: str,
+                    gen: str, additions: Sequence[str] = (),
+                    sketches: DataFrame | None = None) -> None:
+    """Save the per-key counts ``keys``, and the statistics and sketches of the index.
+
+    ``additions`` names what has been added to it since it was built. Given
+    ``sketches`` are merged; without them, all keys are sketched.
+    """
+    spark = keys.sparkSession
+    path = published.generation_path(location, gen, "keys")
+    keys.write.mode("errorifexists").parquet(path)
+    unkeyed = spark.createDataFrame([(None, n_unkeyed)], "key string, n_lines bigint")
+    (statistics_from_keys(spark.read.parquet(path).union(unkeyed))
+     .withColumn("next_line_no", F.lit(next_line_no).cast("bigint"))
+     .withColumn("additions", F.array(*map(F.lit, additions)).cast("array<string>"))
+     .coalesce(1).write.mode("errorifexists")
+     .parquet(published.generation_path(location, gen, "stats")))
+    sketches = KS.key_sketches(spark.read.parquet(path)) if sketches is None else sketches
+    (KS.merge_sketches(sketches).coalesce(1)
+     .write.parquet(published.generation_path(location, gen, "sketches")))
+
+
 def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key,
                 beside: Mapping[str, DataFrame] | None = None) -> str:
     """Index ``lines`` at ``location``, replacing its current index.
@@ -119,26 +168,12 @@ def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_k
     """
     spark = lines.sparkSession
     gen = published.new_generation()
-    keyed, n_non_blank = _numbered_keyed_lines(lines, key_rule=key_rule)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                math.ceil(n_non_blank / LINES_PER_FILE))
-    (keyed.repartitionByRange(parts, "key", "line_no")
-     .sortWithinPartitions("key", "line_no")
-     .write.mode("errorifexists")
-     .parquet(published.generation_path(location, gen, "lines")))
-    stored = spark.read.parquet(published.generation_path(location, gen, "lines"))
-    (KS.key_counts(stored).write.mode("errorifexists")
-     .parquet(published.generation_path(location, gen, "keys")))
-    # Statistics come from the small keys table just written and the count
-    # of non-blank lines the numbering found; the raw lines are not read again.
-    keys = spark.read.parquet(published.generation_path(location, gen, "keys"))
-    unkeyed = keys.agg(
-        (F.lit(n_non_blank) - F.coalesce(F.sum("n_lines"), F.lit(0)))
-        .cast("bigint").alias("n_lines")).select(
-        F.lit(None).cast("string").alias("key"), "n_lines")
-    (statistics_from_keys(keys.select("key", "n_lines").unionByName(unkeyed))
-     .coalesce(1).write.mode("errorifexists")
-     .parquet(published.generation_path(location, gen, "stats")))
+    keyed, n_non_blank = number_keyed_lines(lines, key_rule=key_rule)
+    stored = write_lines(keyed, n_non_blank, location, gen)
+    # Statistics come from the key counts and the number of non-blank lines that
+    # the numbering found; the raw lines are not read again.
+    write_summaries(KS.key_counts(stored), n_non_blank - stored.count(), n_non_blank,
+                    location, gen)
     for name, table in (beside or {}).items():
         table.write.parquet(published.generation_path(location, gen, name))
     published.commit(spark, location, gen)
@@ -147,7 +182,10 @@ def build_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_k
 
 def read_index(spark: SparkSession, location: str, table: str = "lines") -> DataFrame:
     """A table of the current index at ``location``; fails if none exists."""
-    return published.read_current(spark, location, table)
+    if table != "lines":
+        return published.read_current(spark, location, table)
+    return spark.read.parquet(*[published.generation_path(location, gen, table)
+                                for gen in published.current_generations(spark, location)])
 
 
 def search_index(spark: SparkSession, location: str, prefix: str | None) -> DataFrame:
@@ -277,7 +315,7 @@ def search_log_file(spark: SparkSession, tables_dir: str,
     if prefix is None:
         matches = numbered_keyed_lines(lines).limit(0)
     else:
-        matches = _numbered_keyed_lines(lines, prefix)[0]
+        matches = number_keyed_lines(lines, prefix)[0]
     return first_rows(matches, limit, "line_no", ["line_no", "line"])
 
 

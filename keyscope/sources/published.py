@@ -1,15 +1,16 @@
-"""Replaceable outputs without deleting anything.
+"""Replaceable outputs that readers never see half-written.
 
 A location holds any number of generations, each in its own folder
 ``g=<generation>/``, and an append-only commit log ``_commits/`` holding one
-small marker folder per committed generation. Writing a new output means
-writing a fresh generation and then writing its marker; readers take the
-latest committed generation, found from a listing of the markers alone, so
-opening an index costs no Spark job. A stop before the commit
-leaves the previous generation in force, and a rerun simply commits a new
-generation with the same content. Superseded generations stay on disk for
-the retention policy of whoever owns the location; nothing here removes
-files.
+small marker per version. Writing a new output means writing a fresh generation
+and then its marker; readers take the latest version, found from a listing of
+the markers alone, so opening an index costs no Spark job. A stop before the
+commit leaves the previous version in force, and a rerun simply commits a new
+generation with the same content.
+
+A version may keep earlier generations beside its newest one, so that an index
+grows without being written again. ``release`` frees what no version needs any
+more.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
+# Folders of generations that this process has written, the only ones it removes.
+_written_here: set[str] = set()
+
 
 def new_generation() -> str:
     """A fresh generation name that sorts after all earlier ones."""
@@ -33,37 +37,71 @@ def generation_path(location: str, generation: str, table: str | None = None) ->
     return f"{path}/{table}" if table else path
 
 
-def commit(spark: SparkSession, location: str, generation: str) -> None:
+def commit(spark: SparkSession, location: str, generation: str,
+           kept: list[str] | None = None) -> None:
     """Make ``generation`` the current content of ``location``.
 
-    The marker is a one-line text output in its own folder, named by the time
-    of the commit and the generation, so the last commit wins whenever its
-    build began; the output committer moves its single file into place at
-    the end, so a marker is either absent or whole.
+    Earlier generations in ``kept`` stay part of it. The marker is a one-line
+    text output in a folder named by the time of the commit and the generations,
+    so the last commit wins whenever its build began; the output committer moves
+    its single file into place at the end, so a marker is either absent or whole.
     """
+    _written_here.add(generation_path(location, generation))
     marker = spark.createDataFrame([(generation,)], "value string")
     (marker.coalesce(1).write.mode("errorifexists")
-     .text(f"{location.rstrip('/')}/{COMMITS}/{new_generation()}={generation}"))
+     .text("/".join([location.rstrip("/"), COMMITS, f"{new_generation()}={generation}",
+                     *(kept or [])])))
 
 
-def latest_generation(spark: SparkSession, location: str) -> str:
-    """The most recently committed generation; raises if there is none.
+def _versions(spark: SparkSession, location: str) -> list[list[str]]:
+    """The generations of every committed version, oldest first.
 
-    Only the file listing of the commit log is read, on the driver, and the
-    generation is the name of the marker folder holding each file.
+    Only the file listing of the commit log is read, on the driver. The folders
+    that hold a marker's file name its generations.
     """
     try:
         files = (spark.read.option("recursiveFileLookup", "true")
                  .text(f"{location.rstrip('/')}/{COMMITS}").inputFiles())
     except AnalysisException as exc:
         raise FileNotFoundError(f"no committed output at {location}") from exc
-    found = [f.rstrip("/").rsplit("/", 2)[-2] for f in files]
+    found = sorted(f.rpartition(f"/{COMMITS}/")[2].split("/")[:-1] for f in files)
     if not found:
         raise FileNotFoundError(f"no committed output at {location}")
-    return max(found).partition("=")[2]
+    return [[first.partition("=")[2], *kept] for first, *kept in found]
+
+
+def current_generations(spark: SparkSession, location: str) -> list[str]:
+    """The generations of the current version, the newest first; raises without one."""
+    return _versions(spark, location)[-1]
+
+
+def latest_generation(spark: SparkSession, location: str) -> str:
+    """The most recently committed generation; raises if there is none."""
+    return current_generations(spark, location)[0]
 
 
 def read_current(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read ``table`` of the current generation at ``location``."""
+    """Read ``table`` of the newest generation at ``location``."""
     gen = latest_generation(spark, location)
     return spark.read.parquet(generation_path(location, gen, table))
+
+
+def release(spark: SparkSession, location: str) -> list[str]:
+    """Free the storage of replaced generations at ``location``.
+
+    Removes those that this process has written. Returns the folders of all
+    others, which are left to the owner of the location. Results that still read
+    a replaced version must be done by then.
+    """
+    versions = _versions(spark, location)
+    replaced = {g for version in versions for g in version} - set(versions[-1])
+    left = []
+    for folder in sorted(generation_path(location, g) for g in replaced):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if folder in _written_here:
+            files.delete(path, True)
+            _written_here.discard(folder)
+        elif files.exists(path):
+            left.append(folder)
+    return left
