@@ -31,7 +31,9 @@ from keyscope.functions import columns as C
 from keyscope.functions.patterns import render_sql
 from keyscope.operators import batch as B
 from keyscope.operators import keyspace as KS
-from keyscope.operators.keys import KeyRule, extract_keys, keyed_only
+from keyscope.operators.audit import audit_entries
+from keyscope.operators.keys import (KeyRule, clean_lines, extract_keys, extract_keys_with,
+                                     keyed_only)
 from keyscope.operators.numbering import number_in_order
 from keyscope.operators.rows import side_by_side
 from keyscope.operators.search import first_rows, prefix_filter
@@ -197,6 +199,12 @@ def search_index(spark: SparkSession, location: str, prefix: str | None) -> Data
         "line_no", "line_id", "key", "line")
 
 
+def audit_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key) -> DataFrame:
+    """Where the index at ``location`` disagrees with ``lines``; see ``audit_entries``."""
+    logged = keyed_only(extract_keys_with(clean_lines(lines.select("line_id", "line")), key_rule))
+    return audit_entries(read_index(lines.sparkSession, location), logged)
+
+
 def search_index_many(spark: SparkSession, location: str, prefixes: DataFrame,
                       limit: int = 10) -> DataFrame:
     """Answer a whole prefix workload from the saved index alone.

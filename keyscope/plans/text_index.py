@@ -6,53 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyscope.functions.patterns import render_sql
-from keyscope.operators.numbering import number_in_order, rank_within_groups
+from keyscope.operators.numbering import number_in_order
 from keyscope.plans.index import build_index, read_index, search_index
-from keyscope.session import fresh_path, maybe_broadcast, spread
+from keyscope.session import checkpoint_dir, fresh_path, maybe_broadcast
 from keyscope.sources.tables import read_table
+from keyscope.sources.text import TextLines, lines_in_table
 
-LINE_BREAK = "\r\n|\r|\n"
+# A line's id has its file's number above these bits and its position below.
+_LINE_BITS = 40
 
-# A file held in one row is below 2^31 bytes, and so is its number of lines.
-_LINE_BITS = 31
 
+def index_text(text: TextLines, location: str) -> str:
+    """Index the lines of text files at ``location``, replacing its current index.
 
-def text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, file_name, content`` of every file below ``folder``, by name."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select(F.col("path").alias("file_name"), "content"))
-    ids = rank_within_groups(files.select("file_name"), ["file_name"], rank_col="file_id", start=0)
-    return (files.join(maybe_broadcast(ids, ("file_name",)), "file_name")
-            .select("file_id", "file_name", "content"))
-
-
-def index_text(files: DataFrame, location: str) -> str:
-    """Index the lines of ``files`` at ``location``, replacing its current index.
-
-    ``files`` has a unique numeric ``file_id``, which gives the order, and
-    ``file_name`` and ``content``. Lines end at LF, CRLF or a lone CR. Files
-    that aren't valid UTF-8 are left out and listed in the saved table
-    ``rejected``. Returns the committed generation.
+    Files are in the order of their ids, which are numeric and unique. Those that
+    aren't valid UTF-8 are listed in the saved table ``rejected``. Returns the
+    committed generation.
     """
-    spark = files.sparkSession
-    text = F.col("content").cast("string")
-    valid = F.is_valid_utf8(text)
-    numbered, _ = number_in_order(files.where(valid).select("file_id", "file_name"),
-                                  "file_id", "file_no")
-    names = fresh_path(spark, "file-names")
-    numbered.write.parquet(names)
-    numbered = spark.read.parquet(names)
-    # The last break ends a line and begins none.
-    body = F.regexp_replace(text, f"({LINE_BREAK})\\z", "")
-    lines = (spread(files).where(valid & (F.length("content") > 0))
-             .select("file_id", F.posexplode(F.split(body, LINE_BREAK)).alias("at", "line"))
-             .join(maybe_broadcast(numbered.select("file_id", "file_no")), "file_id")
-             .select((F.shiftleft("file_no", _LINE_BITS) + F.col("at")).alias("line_id"), "line"))
-    # Splitting is done once; the passes of the build read single columns.
+    spark = text.lines.sparkSession
+    checkpoint_dir(spark)
+    # Reading and splitting is done once; the passes of the build read columns.
     path = fresh_path(spark, "file-lines")
-    lines.write.parquet(path)
-    return build_index(spark.read.parquet(path), location, beside={
-        "files": numbered, "rejected": files.where(~valid).select("file_id", "file_name")})
+    text.lines.write.parquet(path)
+    saved = spark.read.parquet(path)
+    numbered, _ = number_in_order(saved.select("file_id", "file_name").distinct(),
+                                  "file_id", "file_no")
+    numbered = numbered.checkpoint()
+    line_id = F.shiftleft("file_no", _LINE_BITS) + F.col("line_no") - 1
+    lines = (saved.join(maybe_broadcast(numbered.select("file_id", "file_no")), "file_id")
+             .select(line_id.alias("line_id"), "line"))
+    return build_index(lines, location, beside={"files": numbered, "rejected": text.rejected})
 
 
 def _traced(found: DataFrame, files: DataFrame) -> DataFrame:
@@ -89,5 +72,5 @@ def index_text_files(spark: SparkSession, tables_dir: str,
                      location: str | None = None) -> DataFrame:
     """Build the index of the table ``log_files`` and return its lines."""
     location = location or fresh_path(spark, "text-index")
-    index_text(read_table(spark, tables_dir, "log_files"), location)
+    index_text(lines_in_table(read_table(spark, tables_dir, "log_files")), location)
     return search_text_index(spark, location, "")

@@ -15,17 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyscope.session import maybe_broadcast
+from keyscope.operators.numbering import rank_within_groups
+from keyscope.session import maybe_broadcast, spread
 from keyscope.sources import published
 
+LINE_BREAK = "\r\n|\r|\n"
+
 
 def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files into ``file_name, line_no, line``.
 
-    Lines end at LF, CRLF or a lone CR; a final line break adds no line.
-    Blank lines are kept. ``line_no`` counts from 1 within each file.
+    Folders are read with all folders below them. Lines end at LF, CRLF or a
+    lone CR; a final line break adds no line. Blank lines are kept. ``line_no``
+    counts from 1 within each file. A large file is read by many tasks.
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_rid"),
@@ -75,10 +79,46 @@ def restore_byte_order_marks(lines: DataFrame) -> DataFrame:
         .alias("line"))
 
 
-def invalid_utf8_files(lines: DataFrame) -> DataFrame:
-    """Files holding bytes that are not valid UTF-8: ``file_name, n_bad_lines``."""
-    return (lines.filter(~F.is_valid_utf8("line"))
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_bad_lines")))
+@dataclass(frozen=True)
+class TextLines:
+    """The lines of many text files.
+
+    ``lines`` has ``file_id, file_name, line_no, line`` of all files in valid
+    UTF-8, and ``rejected`` has ``file_id, file_name`` of the others.
+    """
+
+    lines: DataFrame
+    rejected: DataFrame
+
+
+def lines_in_folder(spark: SparkSession, folder: str) -> TextLines:
+    """The lines of every file below ``folder``; ids follow the files' names.
+
+    A file is valid if all its lines are, as no character spans a line break.
+    """
+    found = read_log_text(spark, folder)
+    files = found.groupBy("file_name").agg(
+        F.bool_and(F.is_valid_utf8("line")).alias("valid"))
+    files = rank_within_groups(files, ["file_name"], rank_col="file_id", start=0)
+    # The reader gives names as encoded URIs, where a plus sign stands for itself.
+    plain = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    lines = (found.join(maybe_broadcast(files, ("file_name",)), "file_name").where("valid")
+             .select("file_id", plain, "line_no", "line"))
+    return TextLines(lines, files.where("not valid").select("file_id", plain))
+
+
+def lines_in_table(files: DataFrame) -> TextLines:
+    """The lines of files that lie in the rows ``file_id, file_name, content``."""
+    text = F.col("content").cast("string")
+    valid = F.is_valid_utf8(text)
+    # The last break ends a line and begins none.
+    body = F.regexp_replace(text, f"({LINE_BREAK})\\z", "")
+    lines = (spread(files).where(valid & (F.length("content") > 0))
+             .select("file_id", "file_name",
+                     F.posexplode(F.split(body, LINE_BREAK)).alias("at", "line"))
+             .select("file_id", "file_name", (F.col("at") + 1).cast("bigint").alias("line_no"),
+                     "line"))
+    return TextLines(lines, files.where(~valid).select("file_id", "file_name"))
 
 
 @dataclass(frozen=True)
@@ -97,9 +137,9 @@ def write_log_text(df: DataFrame, location: str, order_cols: list[str],
     Rows are globally sorted by ``order_cols`` (a range shuffle), so part
     files in name order hold the lines in order. The text goes to a new
     generation folder below ``location``, which is then committed as the
-    current output; earlier output is superseded, not deleted. Line and byte
+    current output, in place of any earlier one. Line and byte
     counts are observed in the same job as the write and saved beside the text
-    as the table ``report``.
+    as the table ``report``. Earlier text is removed where this process wrote it.
     """
     spark = df.sparkSession
     gen = published.new_generation()
@@ -115,6 +155,7 @@ def write_log_text(df: DataFrame, location: str, order_cols: list[str],
     (spark.createDataFrame([(report.n_lines, report.n_bytes)], "n_lines bigint, n_bytes bigint")
      .coalesce(1).write.parquet(published.generation_path(location, gen, "report")))
     published.commit(spark, location, gen)
+    published.release(spark, location)
     return report
 
 

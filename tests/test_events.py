@@ -10,7 +10,8 @@ from table_checks import duckdb_rows, prefixes_df, rows_of
 
 from keyscope.operators import events
 from keyscope.plans import events as jobs
-from keyscope.plans import index, text_index
+from keyscope.plans import index, text, text_index, word_index
+from keyscope.sources.text import lines_in_folder
 
 LINES = [
     "  before any key", "2024-01-15 09:00:00.1 ERROR.db  took 12.5ms at 10 ", "   at line 7  ",
@@ -58,20 +59,39 @@ def test_activity_counts_each_prefix_and_hour(spark, lines):
     assert found == sorted((*k, n) for k, n in expected.items())
 
 
+def test_lines_are_the_same_however_a_file_is_split(spark, tmp_path):
+    content = "".join(f"line {i}{' ' * (i % 3)}" + ("\r\n", "\n", "\r", "\r\n\r\n")[i % 4]
+                      for i in range(40))
+    (tmp_path / "one.log").write_bytes(content.encode())
+    # In short splits, borders fall on every place of a line break.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 17)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        found = lines_in_folder(spark, str(tmp_path)).lines.orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = content.replace("\r\n", "\n").replace("\r", "\n").split("\n")[:-1]
+    assert [(r.line_no, r.line) for r in found] == list(enumerate(want, 1))
+
+
 def test_text_files_are_indexed_with_their_positions(spark, tmp_path):
     keyed = "2024-01-15 09:00:00 K.{} x"
     folder = tmp_path / "in"
-    folder.mkdir()
+    (folder / "sub").mkdir(parents=True)
     # The last two files are corrupted or empty on purpose.
-    for name, content in {"a b%.log": f"\n{keyed.format(1)}\r\n\rno key\r{keyed.format(2)} \u2028 \n".encode(),
-                          "b.log": ("\ufeff" + keyed.format(3) + "\n" + keyed.format(4)).encode(),
-                          "c.log": keyed.format(5).encode() + b"\xff", "d.log": b""}.items():
+    for name, content in {
+            "a b%+.log": f"\n{keyed.format(1)}\r\n\rno key\r{keyed.format(2)} \u2028 \n".encode(),
+            "b.log": ("\ufeff" + keyed.format(3) + "\n" + keyed.format(4)).encode(),
+            "sub/b.log": (keyed.format(6) + "\r\n").encode() * 2,
+            "c.log": keyed.format(5).encode() + b"\xff\nvalid again", "d.log": b""}.items():
         (folder / name).write_bytes(content)
     location = str(tmp_path / "index")
-    text_index.index_text(text_index.text_files(spark, str(folder)), location)
+    text_index.index_text(lines_in_folder(spark, str(folder)), location)
     found = text_index.search_text_index(spark, location, "K.").orderBy("line_no").collect()
-    assert [(r.line_no, r.file_name.rsplit("/")[-1], r.file_line_no, r.key) for r in found] == [
-        (0, "a b%.log", 2, "K.1"), (2, "a b%.log", 5, "K.2"), (4, "b.log", 2, "K.4")]
+    assert [(r.line_no, r.file_name.partition("/in/")[2], r.file_line_no, r.key) for r in found] == [
+        (0, "a b%+.log", 2, "K.1"), (2, "a b%+.log", 5, "K.2"), (4, "b.log", 2, "K.4"),
+        *[(5 + i, "sub/b.log", 1 + i, "K.6") for i in range(2)]]
     rejected = index.read_index(spark, location, "rejected").collect()
     assert [r.file_name.rsplit("/")[-1] for r in rejected] == ["c.log"]
 
@@ -81,6 +101,9 @@ def test_text_files_are_indexed_with_their_positions(spark, tmp_path):
     (jobs.message_patterns, jobs.MESSAGE_PATTERNS_SQL),
     (jobs.prefix_activity, jobs.PREFIX_ACTIVITY_SQL),
     (text_index.index_text_files, text_index.INDEX_TEXT_FILES_SQL),
+    (text.read_log_text, text.READ_LOG_TEXT_SQL),
+    (word_index.index_line_words, word_index.INDEX_LINE_WORDS_SQL),
+    (word_index.search_line_words, word_index.SEARCH_LINE_WORDS_SQL),
     (index.index_lines_by_rule, index.INDEX_LINES_BY_RULE_SQL),
 ])
 def test_jobs_match_sql(spark, odd, job, sql):

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from table_checks import duckdb_rows, rows_of
 
 from keyscope.plans import index
 from keyscope.plans import index_updates as U
 from keyscope.sources import published
-from tests.table_checks import duckdb_rows, rows_of
 
 OLD, NEW = "2024-01-16 10:00:00.000  ", "2024-01-19 10:00:00.000  "
 
