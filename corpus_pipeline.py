@@ -30,8 +30,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_document``, which stands for the id and text of a row."""
-    return docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    """Whole rows as ``row``, and ``document``, which stands for a row's id and text."""
+    return docs.select(F.struct("*").alias("row"), "text", "source",
+                       F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,32 +43,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, lang_out="_lang", score_out="_score")
-    return (found.where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE))
-            .select(*docs.columns))
+    found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    return (found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+            .select("row.*"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     known = _identified(docs)
-    kept = near_duplicates(known, id_col="_document").where("id = component")
-    return (known.join(kept.select(F.col("id").alias("_document")), "_document", "left_semi")
-            .dropDuplicates(["_document"]).select(*docs.columns))
+    kept = near_duplicates(known, id_col="document").where("id = component")
+    return (known.join(kept.select(F.col("id").alias("document")), "document", "left_semi")
+            .dropDuplicates(["document"]).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     known = _identified(docs)
-    leaks = find_leaks(known, read_table(spark, sf_dir, "benchmark"), id_col="_document")
-    return (known.join(leaks.select(F.col("id").alias("_document")), "_document", "left_anti")
-            .select(*docs.columns))
+    leaks = find_leaks(known, read_table(spark, sf_dir, "benchmark"), id_col="document")
+    return (known.join(leaks.select(F.col("id").alias("document")), "document", "left_anti")
+            .select("row.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as its source's weight asks for."""
     known = _identified(docs)
-    mix = mix_sources(known, SOURCE_WEIGHTS, id_col="_document")
-    return take_mix(known, mix, id_col="_document").select(*docs.columns)
+    mix = mix_sources(known, SOURCE_WEIGHTS, id_col="document")
+    return take_mix(known, mix, id_col="document").select("row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

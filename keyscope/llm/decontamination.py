@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +93,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of every lower-cased word, in order.
 
     Words are runs of characters other than spaces, punctuation and symbols. In
-    scripts that put no spaces between words, every character is one. A word
-    longer than ``_PIECE`` characters is known by its beginning.
+    scripts that put no spaces between words, every character is one.
     """
     text = f" {(text or '').lower()} "
     data = (np.frombuffer(text.encode("ascii"), np.uint8) if text.isascii() else
@@ -109,9 +109,14 @@ def word_hashes(text: str | None) -> np.ndarray:
     parts, first = [], 0
     while first < len(starts):
         begin = starts[first]
+        if ends[first] - begin > _PIECE:
+            whole = data[begin:ends[first]].astype("<u4").tobytes()
+            parts.append(np.array([xxhash.xxh3_64_intdigest(whole)], np.uint64))
+            first += 1
+            continue
         last = max(first + 1, int(np.searchsorted(ends, begin + _PIECE, "right")))
         parts.append(_piece_hashes(data[begin:begin + _PIECE], starts[first:last] - begin,
-                                   np.minimum(ends[first:last] - begin, _PIECE)))
+                                   ends[first:last] - begin))
         first = last
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 

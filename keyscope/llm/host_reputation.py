@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyscope.session import maybe_broadcast
+from keyscope.session import checkpoint_dir, maybe_broadcast
 
 # Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz")
@@ -63,18 +63,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return chosen
 
 
-def _levels(host: Column) -> dict[str, Column]:
+def _levels(host: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
     """Suffix and registered domain of a host."""
     last_two = F.substring_index(host, ".", -2)
-    long_suffix = last_two.isin(*TWO_LABEL_SUFFIXES)
+    long_suffix = last_two.isin(*long_suffixes)
     return {
         "suffix": F.when(long_suffix, last_two).otherwise(F.substring_index(host, ".", -1)),
         "domain": F.when(long_suffix, F.substring_index(host, ".", -3)).otherwise(last_two),
     }
 
 
-def _prior_weight(units: DataFrame) -> float:
-    """How many pages the level above counts for.
+def _prior_weight(units: DataFrame, bounds: tuple[float, float]) -> float:
+    """How many pages the level above counts for, within ``bounds``.
 
     ``units`` has pages ``n`` and good ones ``good``. The more the units' shares
     differ beyond chance, the less the level above says about them.
@@ -83,27 +83,35 @@ def _prior_weight(units: DataFrame) -> float:
                       F.sum("good").alias("good"), F.sum(F.col("n") * F.col("n")).alias("squares"),
                       F.sum(F.col("good") * F.col("good") / F.col("n")).alias("within")).first()
     if not total["n"]:
-        return 1.0
+        return bounds[0]
     mean, free = total["good"] / total["n"], total["units"] - 1
     chance = mean * (1 - mean)
     between = total["within"] - total["n"] * mean * mean
     room = (total["n"] - total["squares"] / total["n"] - free) * chance
     alike = (between - free * chance) / room if room > 0 else 0.0
-    alike = min(0.5, max(0.001, alike))
-    return 1 / alike - 1
+    # Shares that differ no more than by chance would give an endless weight.
+    return min(bounds[1], max(bounds[0], 1 / alike - 1)) if alike > 0 else bounds[1]
 
 
-def host_reputations(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
+def host_reputations(outcomes: DataFrame, deviations: float = 2.0,
+                     prior_pages: tuple[float, float] = (1.0, 999.0),
+                     long_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``(host, share, upper)`` of every host in ``outcomes``.
 
     ``outcomes`` has ``host`` and ``good``: true, false, or null for a page of
     which nothing is known. ``share`` is the expected share of good pages and
-    ``upper`` lies ``deviations`` standard deviations above it.
+    ``upper`` lies ``deviations`` standard deviations above it. What is known of
+    the level above counts as a number of pages that is estimated, but kept within
+    ``prior_pages``. ``long_suffixes`` are those of two labels.
+
+    The outcomes are read once: one row per host is saved to the checkpoint
+    folder, and all levels follow from it.
     """
+    checkpoint_dir(outcomes.sparkSession)
     known = F.col("good").isNotNull()
     hosts = (outcomes.groupBy("host")
              .agg(F.count_if(known).alias("n"), F.count_if(known & F.col("good")).alias("good"))
-             .withColumns(_levels(F.col("host"))))
+             .withColumns(_levels(F.col("host"), long_suffixes)).checkpoint())
     everything = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     # With nothing known, one good and one bad page are assumed.
     mean = F.lit(((everything["good"] or 0) + 1) / ((everything["n"] or 0) + 2))
@@ -111,7 +119,7 @@ def host_reputations(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     def prior_weight(level: str) -> float:
         """As in ``_prior_weight``, for the members of ``level``."""
         units = hosts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        return _prior_weight(units.where("n > 0"))
+        return _prior_weight(units.where("n > 0"), prior_pages)
 
     for level in ("suffix", "domain"):
         weight = prior_weight(level)

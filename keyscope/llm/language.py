@@ -110,6 +110,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     found = F.struct(predicted(F.col(text_col)).alias("found")).getField("found")
     names = [c for c in docs.columns if c.lower() not in (lang_out.lower(), score_out.lower())]
-    return (docs.select(*names, found.alias("_found"))
-            .select(*names, F.col("_found.lang").alias(lang_out),
-                    F.col("_found.score").alias(score_out)))
+    return (docs.select(F.struct(*names).alias("row"), found.alias("found"))
+            .select("row.*", F.col("found.lang").alias(lang_out),
+                    F.col("found.score").alias(score_out)))

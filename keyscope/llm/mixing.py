@@ -94,8 +94,7 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFra
     Rows that repeat an id, null included, are interchangeable: one of them is
     given as often as all of them together are taken.
     """
-    taken = (mix.groupBy(F.col("id").alias("_taken")).agg(F.sum("copies").alias("_copies"))
-             .where("_copies > 0"))
-    copies = F.explode(F.expr("sequence(1L, _copies)")).alias("_copy")
-    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_taken")))
-            .dropDuplicates([id_col]).select(*docs.columns, copies).drop("_copy"))
+    taken = mix.groupBy("id").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("of"))
+    return (rows.join(taken, F.col("of").eqNullSafe(F.col("id"))).dropDuplicates(["of"])
+            .select("row", F.explode(F.expr("sequence(1L, copies)"))).select("row.*"))

@@ -98,10 +98,14 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _proposed_spans(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Loosely matching spans that touch none before them, strict ones first."""
+    """Loosely matching spans that touch none before them, strict ones first.
+
+    A number that fails its checksum is no card, whatever stands around it.
+    """
     taken = sorted((start, end) for start, _, end in strict)
     loose = sorted((m.start(), KINDS.index(kind), m.end())
-                   for kind, pattern in _PROPOSED.items() for m in pattern.finditer(text))
+                   for kind, pattern in _PROPOSED.items() for m in pattern.finditer(text)
+                   if kind != "card" or passes_luhn("".join(filter(str.isdigit, m[0]))))
     at, free = 0, 0
     for start, kind, end in loose:
         while at < len(taken) and taken[at][0] < end:
@@ -119,11 +123,9 @@ def _pattern(text: str, start: int, kind: int, end: int, strict: bool) -> int:
     """
     name, span = KINDS[kind], text[start:end]
     near = text[max(0, start - _NEAR):start] + " " + text[end:end + _NEAR]
-    digits = "".join(filter(str.isdigit, span))
     whole = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum())
-    checked = 2 if strict else 0 if name == "card" and not passes_luhn(digits) else 1
     votes = (
-        checked,
+        2 if strict else 1,
         2 if _GAZETTEER[name].search(span) else 0,
         0 if _NEAR_NO.search(near) else 2 if _NEAR_YES[name].search(near) else 1,
         2 if whole else 0,

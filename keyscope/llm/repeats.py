@@ -1,18 +1,16 @@
 """Removal of byte strings that occur again anywhere in a corpus.
 
-Every string of ``window`` bytes that also starts earlier is removed. That is
-what sorting all suffixes by their first ``window`` bytes finds: suffixes that
-are still in one group at that depth are repeats. The sort goes from coarse to
-fine digits and drops every suffix that is alone in its group:
-
-1. The first digit of a suffix is the hash of one short gram inside its window,
-   the one with the smallest hash. Neighbouring windows mostly share that gram,
-   so a whole run of suffixes is one row.
-2. The second digit is the text that all windows of the run cover together. A
-   run whose text occurs earlier is repeated as a whole.
+Every string of ``window`` bytes that also starts earlier is removed. Such
+windows are found by grouping, from coarse to fine, and not by sorting suffixes:
+
+1. Each window belongs to one short gram inside it, the one with the smallest
+   hash. Neighbouring windows mostly share that gram, so a whole run of windows
+   is one row, and equal windows meet at their gram.
+2. Runs of one gram are compared by the text that all their windows cover
+   together. A run whose text occurs earlier is repeated as a whole.
 3. Only runs that share a gram but not their text are compared window by window.
-   Their texts are brought together by gram; where too many share one gram, the
-   windows themselves are the digit.
+   Their texts are brought together by gram; where too many share one gram, by
+   the hash of each window.
 
 Each task first keeps the earliest of equal runs among its own rows and marks
 the others as repeats, so a passage that very many documents share reaches the

@@ -48,9 +48,11 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float],
     have slots of their own. Existing columns named ``shard`` or ``slot`` are
     replaced.
     """
-    placed = docs.drop("shard", "slot").withColumn("shard", shard_of(F.col(id_col), weights))
-    return rank_within_groups(placed, [F.xxhash64(id_col), F.col(id_col)], ["shard"],
-                              rank_col="slot", start=0)
+    names = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    placed = docs.select(F.struct(*names).alias("row"), F.col(id_col).alias("id"),
+                         shard_of(F.col(id_col), weights).alias("shard"))
+    return rank_within_groups(placed, [F.xxhash64("id"), F.col("id")], ["shard"],
+                              rank_col="slot", start=0).select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, weights: Mapping[int, float], path: str,

@@ -18,7 +18,7 @@ from keyscope.llm.host_reputation import UrlRule, filter_urls
 from keyscope.llm.language import UNKNOWN, identify_languages, train_language_model
 from keyscope.llm.line_quality import score_quality, train_line_model
 from keyscope.llm.mixing import mix_sources, take_mix
-from keyscope.llm.personal_data import find_personal_data, strict_spans
+from keyscope.llm.personal_data import find_personal_data, passes_luhn, strict_spans
 from keyscope.llm.quality_rules import DEFAULT_RULES, Measures, apply_rules
 from keyscope.llm.sharding import assign_shards, shard_of, write_shards
 from keyscope.llm.simhash import fingerprint, near_duplicates
@@ -313,3 +313,49 @@ def test_documents_stay_when_no_language_is_known(spark, sf001):
                                   (4, "é", None)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, sf001)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
+def test_added_spans_are_more_often_right_than_wrong(spark):
+    """Numbers and addresses made up for the test, half of them decoys."""
+    rng = random.Random(11)
+    rows, real = [], set()
+    for i in range(300):
+        digits = "4" + "".join(rng.choices("0123456789", k=14))
+        check = next(c for c in "0123456789" if passes_luhn(digits + c))
+        wrong = str((int(check) + rng.randint(1, 9)) % 10)
+        number = digits + (check if i % 2 else wrong)
+        dotted = ".".join(number[j:j + 4] for j in range(0, 16, 4))
+        text, span = [(f"card {dotted} ok", (5, 24)), (f"card {number} ok", (5, 21)),
+                      (f"mail ann{i} at post{i} dot org ok", None)][i % 3]
+        if i % 3 == 2:
+            span = (5, len(text) - 3)
+        if i % 3 == 2 or i % 2:
+            real.add((i, *span))
+        rows.append((i, text))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    added = set()
+    for r in find_personal_data(docs).collect():
+        for written in set(r.spans.split(",")) - set(r.strict_spans.split(",")):
+            added.add((r.id, *map(int, written.split(":")[1:])))
+    assert len(added & real) > len(added - real)
+
+
+def test_names_of_other_columns_do_not_clash(spark, docs):
+    odd = docs.select("doc_id", "text", "source", *[F.lit(c).alias(c) for c in (
+        "_found", "_first", "_rid", "_lang", "_score", "_document", "row", "document", "found", "id")])
+    labelled = odd.withColumn("lang", F.lit("xx"))
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("language identification", "near-duplicate removal", "source mixing"):
+        kept = stages[name](spark, labelled, "")
+        assert kept.columns == labelled.columns
+        assert {r._lang for r in kept.collect()} == {"_lang"}
+    placed = stages["sharding"](spark, odd, "")
+    assert placed.columns == [*odd.columns, "shard", "slot"]
+    assert placed.count() == odd.count()
+
+
+def test_long_words_are_told_apart_by_their_ends():
+    long = "x" * (1 << 18)
+    same, other = (word_hashes(f"é {long}{end} b") for end in ("yz", "yy"))
+    assert same[0] == other[0] and same[2] == other[2] and same[1] != other[1]
+    assert word_hashes(f"a {long}yz b")[1] == same[1]
