@@ -240,6 +240,23 @@ def reconcile_index(lines: DataFrame, prefixes: DataFrame,
             .withColumn("agree", F.col("n_index") == F.col("n_scan")))
 
 
+def reconcile_counts(per_key: DataFrame, lines: DataFrame, prefixes: DataFrame,
+                     line_col: str = "line") -> DataFrame:
+    """As ``reconcile_index``, for an index that was built before.
+
+    ``per_key`` is the ``key, n_lines`` table of that index. The scan reads
+    ``lines`` on its own, so lines that the index lost or kept too long show up.
+    """
+    n_scan = (_scan_matches(lines, prefixes, line_col).groupBy("prefix_no")
+              .agg(F.count(F.lit(1)).alias("n_scan")))
+    return (prefixes.select("prefix_no", "prefix")
+            .join(counts_from_keys(per_key, prefixes), "prefix_no")
+            .join(n_scan, "prefix_no", "left")
+            .select("prefix_no", "prefix", F.col("n_matches").alias("n_index"),
+                    F.coalesce("n_scan", F.lit(0)).cast("bigint").alias("n_scan"))
+            .withColumn("agree", F.col("n_index") == F.col("n_scan")))
+
+
 def index_scan_diff(lines: DataFrame, prefixes: DataFrame,
                     line_col: str = "line") -> DataFrame:
     """Lines found by exactly one of index and scan, per prefix.

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyscope.operators.postings import new_pairs
+from keyscope.operators.postings import clean_postings, new_pairs
 
 _SCHEMA = "key string, line_id bigint, first_batch int"
 
@@ -61,17 +61,21 @@ class PostingIndex:
         return True
 
     def apply_all(self, postings: DataFrame) -> list[int]:
-        """Apply every batch of ``postings`` in ascending batch order.
+        """Apply every batch of ``postings`` that was not applied yet.
 
-        Resumes after the last applied batch; returns the batches applied
-        by this call. Only the list of batch numbers reaches the driver.
+        All are applied in one pass, as a pair belongs to the first batch that
+        has it. Returns the batches applied by this call. Only the list of batch
+        numbers reaches the driver.
         """
-        batches = sorted(r.batch_no for r in postings.select("batch_no").distinct().collect())
-        done = set(self.applied_batches())
-        applied = []
-        for b in batches:
-            if b in done:
-                continue
-            self.apply_batch(postings, b)
-            applied.append(b)
-        return applied
+        done = self.applied_batches()
+        pending = postings.where(~F.col("batch_no").isin(done))
+        batches = sorted(r.batch_no for r in pending.select("batch_no").distinct().collect())
+        if batches:
+            first = (clean_postings(pending).groupBy("key", "line_id")
+                     .agg(F.min("batch_no").cast("int").alias("first_batch")))
+            fresh = first.join(new_pairs(self.read(), pending), ["key", "line_id"], "left_semi")
+            fresh.select("key", "line_id", "first_batch").write.mode("append").parquet(
+                self.postings_path)
+            (self.spark.createDataFrame([(b,) for b in batches], "batch_no int")
+             .coalesce(1).write.mode("append").parquet(self.applied_path))
+        return batches
