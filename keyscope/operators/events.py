@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.functions import columns as C
 from keyscope.functions import patterns as P
 from keyscope.operators.keys import extract_keys, keyed_only
 from keyscope.operators.prefixjoin import prefix_join
-
-# Line ids are unique, so a range of this many ids holds no more lines.
-IDS_PER_PIECE = 1_000_000
+from keyscope.operators.reading_order import carried
 
 
 def join_events(lines: DataFrame) -> DataFrame:
@@ -19,26 +17,15 @@ def join_events(lines: DataFrame) -> DataFrame:
 
     Within a file, lines without a key belong to the last keyed line before
     them; those before the first one are left out, and so are blank lines.
-    A file is worked on in pieces, so its size doesn't matter. Each piece takes
-    over the event that the pieces before it left open.
     """
     kept = extract_keys(lines.select("file_name", "line_id", "line").where(~C.is_blank("line")))
-    tagged = (kept.withColumn("_start", F.when(F.col("key").isNotNull(), F.col("line_id")))
-              .withColumn("_piece", F.expr(f"line_id div {IDS_PER_PIECE}")))
-    pieces = tagged.groupBy("file_name", "_piece").agg(F.max("_start").alias("_last"))
-    earlier = (Window.partitionBy("file_name").orderBy("_piece")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    left_open = pieces.select("file_name", "_piece", F.max("_last").over(earlier).alias("_open"))
-    so_far = (Window.partitionBy("file_name", "_piece").orderBy("line_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    event = F.coalesce(F.max("_start").over(so_far), "_open")
+    event = F.when(F.col("key").isNotNull(), F.col("line_id"))
     in_order = F.array_sort(F.collect_list(F.struct(
         "line_id", C.strip_trailing_whitespace("line").alias("line"))))
-    return (tagged.join(left_open, ["file_name", "_piece"]).withColumn("_event", event)
-            .where(F.col("_event").isNotNull()).groupBy("_event", "file_name")
+    return (carried(kept, event, "event").where("event is not null").groupBy("event", "file_name")
             .agg(F.max("key").alias("key"), F.count(F.lit(1)).alias("n_lines"),
                  F.array_join(F.transform(in_order, lambda x: x["line"]), "\n").alias("text"))
-            .select(F.col("_event").alias("line_id"), "file_name", "key", "n_lines", "text"))
+            .select(F.col("event").alias("line_id"), "file_name", "key", "n_lines", "text"))
 
 
 def message_patterns(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from model import is_blank, key_of
 from table_checks import duckdb_rows, prefixes_df, rows_of
 
-from keyscope.operators import events
+from keyscope.operators import events, reading_order
 from keyscope.plans import events as jobs
 from keyscope.plans import index, text, text_index, word_index
 from keyscope.sources.text import lines_in_folder
@@ -30,7 +30,7 @@ def lines(spark):
 
 @pytest.mark.parametrize("ids_per_piece", [1, 25, 1_000_000])
 def test_events_take_the_lines_that_follow(lines, monkeypatch, ids_per_piece):
-    monkeypatch.setattr(events, "IDS_PER_PIECE", ids_per_piece)
+    monkeypatch.setattr(reading_order, "IDS_PER_PIECE", ids_per_piece)
     expected = []
     for f in (0, 1):
         for i, line in enumerate(LINES):
