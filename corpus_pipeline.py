@@ -68,7 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Take every document as often as its source's weight asks for."""
     known = _identified(docs)
     mix = mix_sources(known, SOURCE_WEIGHTS, id_col="document")
-    return take_mix(known, mix, id_col="document").select("row.*")
+    return take_mix(known.select("row", "document"), mix, id_col="document").select("row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
