@@ -8,13 +8,16 @@ dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyscope.operators.keyspace import key_prefixes, prefix_node_count
 from keyscope.operators.numbering import rank_within_groups
 from keyscope.operators.rows import side_by_side
-from keyscope.session import fits_broadcast
+from keyscope.session import fits_broadcast, maybe_broadcast
+
+# Rows of one id that a task sorts when ids are counted per prefix.
+ROWS_PER_ID = 1_000_000
 
 
 def clean_postings(postings: DataFrame) -> DataFrame:
@@ -96,37 +99,45 @@ def posting_key_stats(postings: DataFrame) -> DataFrame:
             .select("n_keys", "prefix_nodes", "n_ids"))
 
 
-def posting_prefix_rollup(postings: DataFrame) -> DataFrame:
+def _shared_beginning(a: str, b: str) -> Column:
+    """The characters that two columns have in common from the start on."""
+    same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+    apart = F.array_position(same, F.lit(False))
+    return F.when(apart > 0, F.substring(a, F.lit(1), apart - 1)).otherwise(F.col(a))
+
+
+def posting_prefix_rollup(postings: DataFrame, rows_per_id: int = ROWS_PER_ID) -> DataFrame:
     """``prefix, depth, n_ids, is_key`` for every non-empty prefix of a key.
 
     ``n_ids`` counts each id once even when it sits under several keys that
-    share the prefix. Expanding every pair into its prefixes would multiply
-    the postings by the key length, so ids are split first by a per-id
-    ``min(key)``, ``max(key)`` aggregate, which combines map-side however
-    many keys one id has:
-
-    * an id under one key counts once under each prefix of that key, so
-      these ids are counted per key and only the distinct keys are expanded;
-    * only the pairs of ids under several keys are expanded, and their
-      distinct ``(prefix, line_id)`` are counted.
+    share the prefix. No pair is expanded into its prefixes for that. An id's
+    keys that share a prefix are neighbours in key order, so the distinct ids
+    under it are its rows less the neighbours that both have it. Rows are
+    therefore counted per key, neighbours per beginning that they share, and
+    only these counts are expanded. A repeated pair shares its whole key with
+    itself and cancels out.
+
+    Ids with more than ``rows_per_id`` rows, which one task would have to sort,
+    are few. Their distinct ``(prefix, line_id)`` are counted instead.
     """
-    pairs = distinct_pairs(postings).filter(F.length("key") > 0)
-    per_id = pairs.groupBy("line_id").agg(F.min("key").alias("_kmin"),
-                                          F.max("key").alias("_kmax"))
-    single = (per_id.filter(F.col("_kmin") == F.col("_kmax"))
-              .groupBy(F.col("_kmin").alias("key"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    shared_ids = per_id.filter(F.col("_kmin") != F.col("_kmax")).select("line_id")
-    shared = pairs.join(shared_ids, "line_id", "left_semi")
-    from_single = (key_prefixes(single, ("_n",))
-                   .groupBy("prefix", "depth").agg(F.sum("_n").alias("_n")))
-    from_shared = (key_prefixes(shared, ("line_id",))
-                   .select("prefix", "depth", "line_id").distinct()
-                   .groupBy("prefix", "depth").agg(F.count(F.lit(1)).alias("_n")))
-    keys = pairs.select("key").distinct()
-    is_key = key_prefixes(keys).groupBy("prefix", "depth").agg(
-        F.bool_or(F.col("depth") == F.length("key")).alias("is_key"))
-    counts = (from_single.unionByName(from_shared)
-              .groupBy("prefix", "depth").agg(F.sum("_n").cast("bigint").alias("n_ids")))
-    return counts.join(is_key, ["prefix", "depth"]).select(
-        "prefix", "depth", "n_ids", "is_key")
+    rows = clean_postings(postings).filter(F.length("key") > 0).select("key", "line_id")
+    crowded = maybe_broadcast(rows.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
+                              .filter(F.col("n") > rows_per_id).select("line_id"))
+    before = F.lag("key").over(Window.partitionBy("line_id").orderBy("key"))
+    steps = (rows.join(crowded, "line_id", "left_anti").withColumn("before", before)
+             .groupBy("key", "before").agg(F.count(F.lit(1)).alias("n")))
+    counted = F.struct("key", "n", F.lit(True).alias("posted"))
+    shared = F.struct(_shared_beginning("key", "before").alias("key"), (-F.col("n")).alias("n"),
+                      F.lit(False).alias("posted"))
+    per_key = (steps.select(F.explode(F.when(F.col("before").isNull(), F.array(counted))
+                                      .otherwise(F.array(counted, shared))).alias("step"))
+               .groupBy("step.key").agg(F.sum("step.n").alias("n"),
+                                        F.bool_or("step.posted").alias("posted")))
+    is_key = F.col("depth") == F.length("key")
+    usual = key_prefixes(per_key, ("n", "posted")).select(
+        "prefix", "depth", "n", (is_key & F.col("posted")).alias("is_key"))
+    rest = (key_prefixes(rows.join(crowded, "line_id", "left_semi"), ("line_id",))
+            .groupBy("prefix", "depth", "line_id").agg(F.bool_or(is_key).alias("is_key"))
+            .select("prefix", "depth", F.lit(1).cast("bigint").alias("n"), "is_key"))
+    return (usual.unionByName(rest).groupBy("prefix", "depth")
+            .agg(F.sum("n").alias("n_ids"), F.bool_or("is_key").alias("is_key")))

@@ -33,8 +33,16 @@ def _rollup(rows):
 
 def test_rollup_counts_each_id_once_per_prefix(spark):
     df = spark.createDataFrame(ODD, SCHEMA)
-    got = {tuple(r) for r in P.posting_prefix_rollup(df).collect()}
-    assert got == _rollup(ODD)
+    # The limits put no id, some and all into the way for ids with many rows.
+    for rows_per_id in (P.ROWS_PER_ID, 2, 0):
+        got = [tuple(r) for r in P.posting_prefix_rollup(df, rows_per_id).collect()]
+        assert len(got) == len(set(got)) and set(got) == _rollup(ODD)
+
+
+def test_keys_share_whole_characters(spark):
+    rows = [(0, "a😀b", 1), (0, "a😁b", 1), (0, "a😀bc", 1), (0, "é", 1), (0, "e\u0301", 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {tuple(r) for r in P.posting_prefix_rollup(df).collect()} == _rollup(rows)
 
 
 _WORDS = st.lists(st.sampled_from(["A", ".", "b", "c", "数"]), max_size=4).map("".join)
