@@ -45,6 +45,9 @@ from keyscope.sources.tables import log_lines, search_prefixes
 # Lines that one file of an index holds at most, on average.
 LINES_PER_FILE = 2_000_000
 
+# Fewer lines than this are not spread over several files.
+LEAST_LINES_PER_FILE = 10_000
+
 
 def numbered_keyed_lines(lines: DataFrame) -> DataFrame:
     """``line_no, line_id, key, line`` for the keyed, non-blank lines."""
@@ -117,8 +120,9 @@ def write_lines(keyed: DataFrame, n_lines: int, location: str, gen: str) -> Data
     day among the lines, as written, is noted on the way, in the table ``span``.
     """
     spark = keyed.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                math.ceil(n_lines / LINES_PER_FILE))
+    parts = max(1, math.ceil(n_lines / LINES_PER_FILE),
+                min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    math.ceil(n_lines / LEAST_LINES_PER_FILE)))
     span = Observation()
     (keyed.observe(span, F.min(C.written_day("line")).alias("oldest_day"))
      .repartitionByRange(parts, "key", "line_no")
@@ -199,6 +203,16 @@ def search_index(spark: SparkSession, location: str, prefix: str | None) -> Data
         "line_no", "line_id", "key", "line")
 
 
+def search_index_between(spark: SparkSession, location: str, prefix: str | None,
+                         since: str, until: str) -> DataFrame:
+    """As ``search_index``, for lines written from ``since`` on and before ``until``.
+
+    Lines of one key are stored in the order of the log, so the reader also
+    passes over row groups of other days. See ``columns.written_between``.
+    """
+    return search_index(spark, location, prefix).where(C.written_between("line", since, until))
+
+
 def audit_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key) -> DataFrame:
     """Where the index at ``location`` disagrees with ``lines``; see ``audit_entries``."""
     logged = keyed_only(extract_keys_with(clean_lines(lines.select("line_id", "line")), key_rule))
@@ -292,6 +306,25 @@ def search_saved_index(spark: SparkSession, tables_dir: str,
     return search_index(spark, location, prefix)
 
 
+# DuckDB check: as above, within the default hours.
+SEARCH_SAVED_INDEX_BETWEEN_SQL = render_sql("""
+SELECT * FROM (""" + INDEX_LOG_FILES_SQL + """)
+WHERE starts_with(key, 'ERROR')
+  AND regexp_replace(regexp_extract(line, $HEADER$), $WS$ || '+', ' ') >= '2024-01-17 06:00'
+  AND regexp_replace(regexp_extract(line, $HEADER$), $WS$ || '+', ' ') < '2024-01-18 18:00'
+""")
+
+
+def search_saved_index_between(spark: SparkSession, tables_dir: str, prefix: str | None = "ERROR",
+                               since: str = "2024-01-17 06:00", until: str = "2024-01-18 18:00",
+                               location: str | None = None) -> DataFrame:
+    """Search the saved index of ``log_lines`` for what was written within some hours."""
+    if location is None:
+        location = fresh_path(spark, "index")
+        build_index(log_lines(spark, tables_dir), location)
+    return search_index_between(spark, location, prefix, since, until)
+
+
 # DuckDB check: first ten matches by line_no with totals.
 SEARCH_LOG_FILE_SQL = render_sql("""
 WITH n AS (

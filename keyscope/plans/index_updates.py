@@ -4,7 +4,7 @@ A saved index may consist of several generations, each sorted by key and line
 number. New lines become a generation of their own, so their cost doesn't grow
 with the index. Expired lines are taken out of those generations alone that
 hold any; all others stay as they are. ``merge_index`` makes one sorted
-generation of many small ones.
+generation of many, and ``merge_small`` leaves out the large ones.
 
 Counts per key, statistics and sketches cover the whole index. They are small,
 and every change writes them anew from those of the version before.
@@ -41,18 +41,22 @@ def _sum_counts(*counts: DataFrame) -> DataFrame:
     return both.groupBy("key").agg(F.sum("n_lines").alias("n_lines")).where("n_lines > 0")
 
 
-def add_to_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key) -> bool:
+def add_to_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_key,
+                 name: str | None = None, follows: str | None = None) -> bool:
     """Add ``lines`` to the index at ``location`` without reading its lines again.
 
     Their numbers continue where the index ends, in ``line_id`` order, even if
     an id is below a saved one. Lines without a key take up a number. An
     addition is known by its ids: adding the same lines again, as after a stop,
     changes nothing. Returns whether lines were added.
+
+    A caller that numbers its additions may ``name`` this one instead, and say
+    which it ``follows``; that one can't come again and is forgotten.
     """
     spark = lines.sparkSession
     generations = published.current_generations(spark, location)
     stats = read_index(spark, location, "stats").first()
-    name = _addition_name(lines)
+    name = name or _addition_name(lines)
     if name is None or name in stats.additions:
         return False
     gen = published.new_generation()
@@ -62,22 +66,22 @@ def add_to_index(lines: DataFrame, location: str, key_rule: KeyRule = C.extract_
     n_unkeyed = stats.total_lines - stats.indexed_lines + n_numbered - stored.count()
     write_summaries(_sum_counts(read_index(spark, location, "keys"), new_keys), n_unkeyed,
                     stats.next_line_no + n_numbered, location, gen,
-                    additions=[*stats.additions, name],
+                    additions=[*(a for a in stats.additions if a != follows), name],
                     sketches=KS.key_sketches(new_keys).union(
                         read_index(spark, location, "sketches")))
     published.commit(spark, location, gen, generations)
     return True
 
 
-def _replace_lines(spark: SparkSession, location: str, lines: DataFrame, removed: DataFrame,
-                   kept: list[str]) -> None:
-    """Commit ``lines`` in place of all generations but ``kept``.
+def _replace_lines(spark: SparkSession, location: str, lines: DataFrame, n_lines: int,
+                   removed: DataFrame, kept: list[str]) -> None:
+    """Commit ``lines``, about ``n_lines``, in place of all generations but ``kept``.
 
     ``removed`` counts the lines per key that are no longer there.
     """
     stats = read_index(spark, location, "stats").first()
     gen = published.new_generation()
-    write_lines(lines, stats.indexed_lines, location, gen)
+    write_lines(lines, n_lines, location, gen)
     keys = _sum_counts(read_index(spark, location, "keys"),
                        removed.select("key", -F.col("n_lines")))
     write_summaries(keys, stats.total_lines - stats.indexed_lines, stats.next_line_no,
@@ -104,7 +108,8 @@ def expire_lines(spark: SparkSession, location: str, day: str) -> list[str]:
     if stale:
         lines = spark.read.parquet(*[f"{path[gen]}/lines" for gen in stale])
         expired = C.written_day("line") < day
-        _replace_lines(spark, location, lines.where(~expired), KS.key_counts(lines.where(expired)),
+        _replace_lines(spark, location, lines.where(~expired), lines.count(),
+                       KS.key_counts(lines.where(expired)),
                        [gen for gen in generations if gen not in stale])
     return published.release(spark, location)
 
@@ -113,7 +118,30 @@ def merge_index(spark: SparkSession, location: str) -> list[str]:
     """Write an index of many generations as one; returns as ``expire_lines`` does."""
     if len(published.current_generations(spark, location)) > 1:
         lines = read_index(spark, location)
-        _replace_lines(spark, location, lines, KS.key_counts(lines.limit(0)), [])
+        _replace_lines(spark, location, lines, lines.count(), KS.key_counts(lines.limit(0)), [])
+    return published.release(spark, location)
+
+
+def merge_small(spark: SparkSession, location: str) -> list[str]:
+    """Merge generations that hold no more lines than all smaller ones together.
+
+    Each that is left is larger than the sum of those below it, so there are few,
+    and a line is written again only when what it lies in doubles. Returns as
+    ``expire_lines`` does.
+    """
+    tables = {gen: spark.read.parquet(published.generation_path(location, gen, "lines"))
+              for gen in published.current_generations(spark, location)}
+    sizes = sorted((table.count(), gen) for gen, table in tables.items())
+    merged, below = 0, 0
+    for place, (n, _) in enumerate(sizes):
+        if place and n <= below:
+            merged = place + 1
+        below += n
+    if merged:
+        lines = spark.read.parquet(*[published.generation_path(location, gen, "lines")
+                                     for _, gen in sizes[:merged]])
+        _replace_lines(spark, location, lines, sum(n for n, _ in sizes[:merged]),
+                       KS.key_counts(lines.limit(0)), [gen for _, gen in sizes[merged:]])
     return published.release(spark, location)
 
 

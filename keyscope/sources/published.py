@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
-# Folders of generations that this process has written, the only ones it removes.
+# Folders of generations and markers that this process has written, the only ones
+# it removes.
 _written_here: set[str] = set()
 
 
@@ -46,15 +47,18 @@ def commit(spark: SparkSession, location: str, generation: str,
     so the last commit wins whenever its build began; the output committer moves
     its single file into place at the end, so a marker is either absent or whole.
     """
-    _written_here.add(generation_path(location, generation))
+    folder = _marker_path(location, f"{new_generation()}={generation}")
+    _written_here.update((generation_path(location, generation), folder))
     marker = spark.createDataFrame([(generation,)], "value string")
-    (marker.coalesce(1).write.mode("errorifexists")
-     .text("/".join([location.rstrip("/"), COMMITS, f"{new_generation()}={generation}",
-                     *(kept or [])])))
+    marker.coalesce(1).write.mode("errorifexists").text("/".join([folder, *(kept or [])]))
 
 
-def _versions(spark: SparkSession, location: str) -> list[list[str]]:
-    """The generations of every committed version, oldest first.
+def _marker_path(location: str, marker: str) -> str:
+    return f"{location.rstrip('/')}/{COMMITS}/{marker}"
+
+
+def _versions(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The generations of every committed version by its marker, oldest first.
 
     Only the file listing of the commit log is read, on the driver. The folders
     that hold a marker's file name its generations.
@@ -67,12 +71,12 @@ def _versions(spark: SparkSession, location: str) -> list[list[str]]:
     found = sorted(f.rpartition(f"/{COMMITS}/")[2].split("/")[:-1] for f in files)
     if not found:
         raise FileNotFoundError(f"no committed output at {location}")
-    return [[first.partition("=")[2], *kept] for first, *kept in found]
+    return {marker: [marker.partition("=")[2], *kept] for marker, *kept in found}
 
 
 def current_generations(spark: SparkSession, location: str) -> list[str]:
     """The generations of the current version, the newest first; raises without one."""
-    return _versions(spark, location)[-1]
+    return list(_versions(spark, location).values())[-1]
 
 
 def latest_generation(spark: SparkSession, location: str) -> str:
@@ -89,19 +93,27 @@ def read_current(spark: SparkSession, location: str, table: str) -> DataFrame:
 def release(spark: SparkSession, location: str) -> list[str]:
     """Free the storage of replaced generations at ``location``.
 
-    Removes those that this process has written. Returns the folders of all
-    others, which are left to the owner of the location. Results that still read
-    a replaced version must be done by then.
+    Removes those that this process has written, and then their markers, so that
+    the commit log stays short. Returns the folders of all others, which are left
+    to the owner of the location. Results that still read a replaced version must
+    be done by then.
     """
-    versions = _versions(spark, location)
-    replaced = {g for version in versions for g in version} - set(versions[-1])
-    left = []
-    for folder in sorted(generation_path(location, g) for g in replaced):
+    def release_folder(folder: str) -> bool:
+        """Remove a folder of this process; returns whether it is gone."""
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if folder in _written_here:
             files.delete(path, True)
             _written_here.discard(folder)
-        elif files.exists(path):
-            left.append(folder)
-    return left
+            return True
+        return not files.exists(path)
+
+    versions = _versions(spark, location)
+    _, current = versions.popitem()
+    replaced = {g for version in versions.values() for g in version} - set(current)
+    left = {g for g in replaced if not release_folder(generation_path(location, g))}
+    for marker, generations in versions.items():
+        # A marker is all that names the generations that are left.
+        if left.isdisjoint(generations):
+            release_folder(_marker_path(location, marker))
+    return [generation_path(location, g) for g in sorted(left)]

@@ -9,7 +9,9 @@ in a checkpoint below its location, and writes to a table beside it:
 * count jobs keep running counts in the streaming state store and, per
   micro-batch, append the counts that changed together with the batch id.
   The current count of a key is its row from the latest batch, so a batch
-  replayed after a stop writes the same rows again and changes nothing.
+  replayed after a stop writes the same rows again and changes nothing;
+* the index job adds each micro-batch to a saved index, which can be searched
+  all the while.
 
 The ``run_*`` functions process everything available and return; calling
 them again picks up only files that arrived since.
@@ -25,13 +27,19 @@ from keyscope.operators.batch import keyed
 from keyscope.operators.keys import unkeyed_lines
 from keyscope.operators.prefixjoin import prefix_join
 from keyscope.plans import batch as batch_plans
+from keyscope.plans import index as index_plans
 from keyscope.plans import keyspace as keyspace_plans
 from keyscope.plans import lines as line_plans
+from keyscope.plans.index_updates import add_to_index, merge_small
 from keyscope.session import fresh_path
+from keyscope.sources import published
 from keyscope.sources.tables import search_prefixes
 
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
+# Additions that a saved index holds before small ones are merged.
+MOST_ADDITIONS = 16
+
 # DuckDB checks: once the stream has been read to its end, each job's table
 # equals the batch answer over the whole input.
 STREAM_INDEX_LINES_SQL = line_plans.KEYED_LINES_SQL
@@ -41,6 +49,8 @@ STREAM_KEY_COUNTS_SQL = keyspace_plans.KEY_COUNTS_SQL
 STREAM_PREFIX_COUNTS_SQL = (
     "SELECT prefix_no, prefix, n_matches FROM ("
     + batch_plans.SEARCH_MANY_SQL + ")")
+STREAM_EXTEND_INDEX_SQL = (
+    "SELECT line_id, key, line FROM (" + index_plans.INDEX_LOG_FILES_SQL + ")")
 
 
 def read_line_stream(spark: SparkSession, path: str,
@@ -127,6 +137,33 @@ def run_prefix_counts(stream: DataFrame, prefixes: DataFrame, location: str) ->
     _counts(counts, location)
 
 
+def run_extend_index(stream: DataFrame, location: str,
+                     most_additions: int = MOST_ADDITIONS) -> None:
+    """Add lines to the saved index at ``location`` as they arrive.
+
+    Without an index there, one is begun. Lines are numbered batch by batch, in
+    the order of their ids within one. A batch that comes again after a stop adds
+    nothing. Beyond ``most_additions``, small additions are merged, which removes
+    the files they were in; searches that began before may fail and can be
+    repeated.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            published.latest_generation(spark, location)
+        except FileNotFoundError:
+            index_plans.build_index(batch.limit(0), location)
+        add_to_index(batch, location, name=f"batch {batch_id}", follows=f"batch {batch_id - 1}")
+        if len(published.current_generations(spark, location)) > most_additions:
+            merge_small(spark, location)
+
+    query = (stream.writeStream.foreachBatch(add)
+             .option("checkpointLocation", f"{location}/_checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     # As a glob, the path may name one file or a folder of part files.
     return read_line_stream(spark, f"{tables_dir.rstrip('/')}/log_lines.parquet*")
@@ -140,6 +177,14 @@ def stream_index_lines(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{location}/table").select("line_id", "key", "line")
 
 
+def stream_extend_index(spark: SparkSession, tables_dir: str,
+                        location: str | None = None) -> DataFrame:
+    """``line_id, key, line`` of a saved index that grows with the stream."""
+    location = location or fresh_path(spark, "stream-saved-index")
+    run_extend_index(_lines(spark, tables_dir), location)
+    return index_plans.read_index(spark, location).select("line_id", "key", "line")
+
+
 def stream_unkeyed_lines(spark: SparkSession, tables_dir: str,
                          location: str | None = None) -> DataFrame:
     """``line_id, line, blank``: unkeyed lines diverted as they arrive."""

@@ -118,3 +118,33 @@ def test_estimates_of_a_grown_index(spark, sf001):
     index_stats = index.index_log_file_stats(spark, sf001).first()
     assert abs(got.n_keys_est / index_stats.distinct_keys - 1) < 0.05
     assert abs(got.prefix_nodes_est / index_stats.prefix_nodes - 1) < 0.05
+
+
+def test_merging_leaves_large_additions_alone(spark, scratch, tmp_path):
+    location = f"{scratch}/tiers"
+    index.build_index(_table(spark, [(i, f"{OLD}K{i % 7} x") for i in range(100)]), location)
+    large = published.latest_generation(spark, location)
+    for start in (200, 210, 220):
+        U.add_to_index(_table(spark, [(start + i, f"{NEW}K{i} y") for i in range(10)]), location)
+    want = _rows(spark, location)
+    assert U.merge_small(spark, location) == []
+    merged = published.current_generations(spark, location)
+    assert len(merged) == 2 and merged[1] == large
+    assert _rows(spark, location) == want and len(want) == 130
+    assert _stats(spark, location)["indexed_lines"] == 130
+    # Nothing is left of the versions before, and nothing more to merge.
+    assert len(list((tmp_path / "tiers").glob("g=*"))) == 2
+    assert len(list((tmp_path / "tiers" / "_commits").glob("*=*"))) == 1
+    assert U.merge_small(spark, location) == []
+    assert published.current_generations(spark, location) == merged
+
+
+def test_named_additions_count_once(spark, scratch):
+    location = f"{scratch}/named"
+    index.build_index(_table(spark, []), location)
+    rows = _table(spark, [(1, OLD + "A x")])
+    assert U.add_to_index(rows, location, name="one")
+    assert not U.add_to_index(rows, location, name="one")
+    assert U.add_to_index(rows, location, name="two", follows="one")
+    assert _stats(spark, location)["additions"] == ["two"]
+    assert [r[:2] for r in _rows(spark, location)] == [(0, 1), (1, 1)]

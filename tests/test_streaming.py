@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
-from table_checks import prefixes_df, rows_of
+import pytest
+from pyspark.errors import StreamingQueryException
+from table_checks import duckdb_rows, prefixes_df, rows_of
+
+from keyscope.plans import index
+from keyscope.plans.index_updates import add_to_index
+from keyscope.sources import published
 from keyscope.streaming import jobs as S
 from model import key_of, matches
 
@@ -73,3 +79,39 @@ def test_tables_of_one_or_many_files_give_the_batch_answer(spark, sf001, scratch
                 S.stream_key_counts, S.stream_prefix_counts):
         one = rows_of(job(spark, sf001))
         assert one and rows_of(job(spark, scratch)) == one
+
+
+def test_a_saved_index_grows_with_the_stream(spark, scratch):
+    source, location = f"{scratch}/incoming", f"{scratch}/saved"
+    seen, next_id = [], 0
+    for arrival_no, arrival in enumerate(ARRIVALS):
+        next_id = _write_arrival(spark, source, arrival_no, next_id)
+        seen += arrival
+        for _ in range(2):
+            S.run_extend_index(S.read_line_stream(spark, source), location, most_additions=2)
+        numbered = [(i, t.rstrip()) for i, t in enumerate(seen) if t.strip()]
+        want = [(n, i, key_of(t), t) for n, (i, t) in enumerate(numbered) if key_of(t)]
+        assert sorted(map(tuple, index.read_index(spark, location).collect())) == want
+        assert len(published.current_generations(spark, location)) <= 3
+        found = index.search_index(spark, location, "ERROR").collect()
+        assert sorted(r.line_id for r in found) == [i for _, i, k, _ in want if matches(k, "ERROR")]
+
+
+def test_a_batch_that_comes_again_adds_nothing(spark, scratch, monkeypatch):
+    source, location = f"{scratch}/incoming", f"{scratch}/saved"
+    _write_arrival(spark, source, 1, 0)
+
+    def stop_after_adding(*args, **names):
+        add_to_index(*args, **names)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "add_to_index", stop_after_adding)
+        with pytest.raises(StreamingQueryException):
+            S.run_extend_index(S.read_line_stream(spark, source), location)
+    S.run_extend_index(S.read_line_stream(spark, source), location)
+    assert index.read_index(spark, location).count() == len(ARRIVALS[1])
+
+
+def test_saved_index_of_a_stream_matches_sql(spark, odd):
+    assert rows_of(S.stream_extend_index(spark, odd)) == duckdb_rows(S.STREAM_EXTEND_INDEX_SQL, odd)
