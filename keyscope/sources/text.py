@@ -51,22 +51,27 @@ def restore_byte_order_marks(lines: DataFrame) -> DataFrame:
     """Put back the byte-order mark the line reader drops from a file's start.
 
     Only the first three bytes of each file are read, once per distinct
-    file, so the cost grows with the number of files, not their size.
+    file, so the cost grows with the number of files, not their size. Files in
+    stores that pyarrow can't read here, such as ``s3a``, stay without marks.
     """
     bom = b"\xef\xbb\xbf"
 
     def files_with_bom(batches):
         # Defined here so that it travels to the executors by value.
         import pandas as pd
-        from pyarrow import fs
+        from pyarrow import ArrowInvalid, fs
 
-        for pdf in batches:
-            flags = []
-            for name in pdf["file_name"]:
+        def has_bom(name):
+            try:
                 filesystem, path = fs.FileSystem.from_uri(name)
-                with filesystem.open_input_stream(path) as stream:
-                    flags.append(stream.read(3) == bom)
-            yield pd.DataFrame({"file_name": pdf["file_name"], "has_bom": flags})
+            except (ArrowInvalid, OSError):
+                return False
+            with filesystem.open_input_stream(path) as stream:
+                return stream.read(3) == bom
+
+        for pdf in batches:
+            yield pd.DataFrame({"file_name": pdf["file_name"],
+                                "has_bom": [has_bom(name) for name in pdf["file_name"]]})
 
     files = lines.select("file_name").distinct()
     marked = (files.mapInPandas(files_with_bom, "file_name string, has_bom boolean")

@@ -11,7 +11,7 @@ from table_checks import duckdb_rows, prefixes_df, rows_of
 from keyscope.operators import events, reading_order
 from keyscope.plans import events as jobs
 from keyscope.plans import index, text, text_index, word_index
-from keyscope.sources.text import lines_in_folder
+from keyscope.sources.text import lines_in_folder, restore_byte_order_marks
 
 LINES = [
     "  before any key", "2024-01-15 09:00:00.1 ERROR.db  took 12.5ms at 10 ", "   at line 7  ",
@@ -96,6 +96,12 @@ def test_text_files_are_indexed_with_their_positions(spark, tmp_path):
     assert [r.file_name.rsplit("/")[-1] for r in rejected] == ["c.log"]
 
 
+def test_lines_of_stores_without_a_reader_stay_as_they_are(spark):
+    lines = spark.createDataFrame([("s3a://logs/a.log", 1, "x"), ("s3a://logs/a.log", 2, "y")],
+                                  "file_name string, line_no long, line string")
+    assert rows_of(restore_byte_order_marks(lines)) == rows_of(lines)
+
+
 @pytest.mark.parametrize("job, sql", [
     (jobs.log_events, jobs.LOG_EVENTS_SQL),
     (jobs.message_patterns, jobs.MESSAGE_PATTERNS_SQL),
