@@ -58,18 +58,22 @@ def written_day(line: Column | str) -> Column:
     return F.substring(_col(line), 1, 10)
 
 
+def written_time(line: Column | str) -> Column:
+    """A line's timestamp as written, with one space between date and time; '' without one."""
+    return F.regexp_replace(F.regexp_extract(_col(line), P.HEADER, 0), P.WS + "+", " ")
+
+
 def written_between(line: Column | str, since: str, until: str) -> Column:
     """Whether a line's timestamp lies at or after ``since`` and before ``until``.
 
-    Times are compared as text, with one space between date and time. They begin
+    Times are compared as text, as ``written_time`` gives them. They begin
     with a whole day and may end anywhere behind it, such as '2024-01-18 10'.
     Lines without a timestamp are outside. Days are first compared by the line
     itself, so a reader that knows the range of lines in a file can skip it.
     """
     if min(len(since), len(until)) < 10:
         raise ValueError("a time begins with a whole day, such as 2024-01-18")
-    line = _col(line)
-    time = F.regexp_replace(F.regexp_extract(line, P.HEADER, 0), P.WS + "+", " ")
+    line, time = _col(line), written_time(line)
     behind_last_day = until[:9] + chr(ord(until[9]) + 1)
     return ((line >= since[:10]) & (line < behind_last_day)
             & (time >= since) & (time < until))

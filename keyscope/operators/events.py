@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscope.functions import columns as C
@@ -28,17 +28,40 @@ def join_events(lines: DataFrame) -> DataFrame:
             .select(F.col("event").alias("line_id"), "file_name", "key", "n_lines", "text"))
 
 
+def _pattern() -> Column:
+    """What follows a line's key, with every run of digits as '#'."""
+    message = F.trim(F.regexp_replace("line", P.KEY_PATTERN, ""), F.lit(P.WHITESPACE_CHARS))
+    return F.regexp_replace(message, P.DIGIT + "+", "#").alias("pattern")
+
+
 def message_patterns(lines: DataFrame) -> DataFrame:
     """``key, pattern, n_lines, first_line_id``: messages per key, numbers masked.
 
     A message is what follows the key. Every run of digits in it becomes '#'.
     """
-    message = F.trim(F.regexp_replace("line", P.KEY_PATTERN, ""), F.lit(P.WHITESPACE_CHARS))
-    return (keyed_only(extract_keys(lines.select("line_id", "line")))
-            .groupBy("key", F.regexp_replace(message, P.DIGIT + "+", "#").alias("pattern"))
+    return (keyed_only(extract_keys(lines.select("line_id", "line"))).groupBy("key", _pattern())
             .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_id").alias("first_line_id")))
 
 
+def pattern_changes(lines: DataFrame, since: str) -> DataFrame:
+    """``key, pattern, change, n_lines, line_id``: messages that began or ended at a moment.
+
+    ``change`` is 'new' for patterns that were only written from ``since`` on, and
+    'gone' for those that were only written before; others are left out.
+    ``line_id`` names the new pattern's first line, or the last one of a gone
+    pattern. Times are compared as text, as in '2024-01-18 09:30'.
+    """
+    late = C.written_time("line") >= since
+    return (keyed_only(extract_keys(lines.select("line_id", "line"))).groupBy("key", _pattern())
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(late).alias("n_late"),
+                 F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+            .where("n_late = 0 or n_late = n_lines")
+            .select("key", "pattern",
+                    F.when(F.col("n_late") > 0, "new").otherwise("gone").alias("change"), "n_lines",
+                    F.when(F.col("n_late") > 0, F.col("first")).otherwise(F.col("last"))
+                    .alias("line_id")))
+
+
 def prefix_activity(lines: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``prefix_no, prefix, hour, n_lines``: matching lines per prefix and hour.
 

@@ -43,6 +43,29 @@ def message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.message_patterns(log_lines(spark, tables_dir))
 
 
+# DuckDB check: message patterns on one side of the default moment only.
+PATTERN_CHANGES_SQL = render_sql(r"""
+WITH k AS (
+  SELECT line_id, nullif(regexp_extract(line, $KEY_PATTERN$, 1), '') AS key,
+         regexp_replace(line, $KEY_PATTERN$, '') AS rest,
+         regexp_replace(regexp_extract(line, $HEADER$), $WS$ || '+', ' ') >= '2024-01-18 12' AS late
+  FROM log_lines),
+p AS (SELECT key, late, line_id,
+             regexp_replace(regexp_replace(regexp_replace(rest, $TRAILING_WS_PATTERN$, ''),
+                            $LEADING_WS_PATTERN$, ''), '\p{Nd}+', '#', 'g') AS pattern
+      FROM k WHERE key IS NOT NULL)
+SELECT key, pattern, CASE WHEN bool_and(late) THEN 'new' ELSE 'gone' END AS change,
+       count(*)::BIGINT AS n_lines,
+       CASE WHEN bool_and(late) THEN min(line_id) ELSE max(line_id) END AS line_id
+FROM p GROUP BY key, pattern HAVING bool_and(late) OR NOT bool_or(late)
+""")
+
+
+def pattern_changes(spark: SparkSession, tables_dir: str, since: str = "2024-01-18 12") -> DataFrame:
+    """Messages that began or stopped at a moment, such as a release."""
+    return E.pattern_changes(log_lines(spark, tables_dir), since)
+
+
 # DuckDB check: matching lines per prefix and hour.
 PREFIX_ACTIVITY_SQL = render_sql("""
 WITH k AS (

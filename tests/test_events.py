@@ -48,6 +48,17 @@ def test_patterns_mask_numbers(lines):
         ("ERROR.db", "took #.#ms at #", 4, 10), ("ERROR.db.slow", "# #", 2, 90), ("INFO.up", "", 2, 50)]
 
 
+@pytest.mark.parametrize("since, found", [
+    ("2024-01-15 09:00:00.2", [("ERROR.db.slow", "# #", "new", 2, 90), ("INFO.up", "", "new", 2, 50)]),
+    ("2024-01-15 09:45", [("ERROR.db.slow", "# #", "gone", 2, 91), ("INFO.up", "", "new", 2, 50)]),
+    ("2025", [("ERROR.db", "took #.#ms at #", "gone", 4, 41), ("ERROR.db.slow", "# #", "gone", 2, 91),
+              ("INFO.up", "", "gone", 2, 51)]),
+])
+def test_patterns_that_begin_or_end(lines, since, found):
+    assert rows_of(events.pattern_changes(lines, since)) == found
+    assert events.pattern_changes(lines.limit(0), since).count() == 0
+
+
 def test_activity_counts_each_prefix_and_hour(spark, lines):
     prefixes = ["ERROR", "ERROR", "", None, "ERROR.db.", "none"]
     expected = Counter()
@@ -105,6 +116,7 @@ def test_lines_of_stores_without_a_reader_stay_as_they_are(spark):
 @pytest.mark.parametrize("job, sql", [
     (jobs.log_events, jobs.LOG_EVENTS_SQL),
     (jobs.message_patterns, jobs.MESSAGE_PATTERNS_SQL),
+    (jobs.pattern_changes, jobs.PATTERN_CHANGES_SQL),
     (jobs.prefix_activity, jobs.PREFIX_ACTIVITY_SQL),
     (text_index.index_text_files, text_index.INDEX_TEXT_FILES_SQL),
     (text.read_log_text, text.READ_LOG_TEXT_SQL),
