@@ -134,3 +134,13 @@ def test_search_log_file_numbers_every_line_but_shows_only_matches(spark, scratc
         shown = [(r, n, t, len(hits), len(hits) - min(len(hits), limit))
                  for r, (n, t) in enumerate(hits[:limit], 1)]
         assert got == (shown or [(0, None, None, len(hits), len(hits))]), prefix
+
+
+@pytest.mark.parametrize("prefix", [None, "K1"])
+def test_the_key_rule_runs_once_per_line(spark, capsys, prefix):
+    lines = spark.range(20).selectExpr(
+        "id AS line_id", "concat('2024-01-15 09:00:00 K', id, ' text') AS line")
+    keyed, _ = index.number_keyed_lines(lines, prefix)
+    keyed.explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
+    assert keyed.count() == (20 if prefix is None else 11)
