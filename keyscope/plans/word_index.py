@@ -23,9 +23,14 @@ PAIRS_PER_FILE = 20_000_000
 def line_words(lines: DataFrame) -> DataFrame:
     """``key, line_id``: every word of every line, once per line.
 
-    A word is a longest run without whitespace, kept as it is.
+    A word is a longest run without whitespace, kept as it is. Lines are split at
+    single spaces, as a pattern would be compiled again for every line; the few
+    that hold other whitespace get spaces in its place first.
     """
-    words = F.array_remove(F.array_distinct(F.split("line", P.WS + "+")), "")
+    line = F.col("line")
+    spaced = (F.when(line.rlike(P.JVM_OTHER_WS), F.regexp_replace(line, P.JVM_OTHER_WS, " "))
+              .otherwise(line))
+    words = F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
     return lines.select(F.explode(words).alias("key"), "line_id")
 
 

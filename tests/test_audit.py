@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from keyscope.operators.audit import audit_entries
+from keyscope.functions import patterns as P
 from keyscope.plans import index
-from keyscope.plans.word_index import build_word_index, search_words
+from keyscope.plans.word_index import build_word_index, line_words, search_words
 
 HEAD = "2024-01-15 09:00:00 "
 
@@ -38,3 +39,14 @@ def test_a_line_is_found_once_by_any_of_its_words(spark, scratch):
     for prefix, want in [("time", [1, 2]), ("T", [1]), ("%", [1, 5]), ("", [1, 2, 5]),
                          ("time_", [2]), (None, [])]:
         assert sorted(r.line_id for r in search_words(spark, scratch, prefix).collect()) == want
+
+
+def test_lines_are_split_at_any_whitespace_without_a_pattern_per_line(spark, capsys):
+    # Every kind of whitespace, and characters next to them in code-point order.
+    texts = [f"a{c}b{chr(ord(c) - 1)}{c}{c}a " for c in P.WHITESPACE_CHARS]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+    words = line_words(lines.repartition(2))
+    assert sorted((r.line_id, r.key) for r in words.collect()) == sorted(
+        (i, word) for i, text in enumerate(texts) for word in set(text.split()))
+    words.explain()
+    assert P.WS + "+" not in capsys.readouterr().out
